@@ -41,3 +41,18 @@ def ratio(a: Column | str, b: Column | str) -> Column:
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
     return a.cast("double") / (b.cast("double") + F.lit(EPSILON))
+
+
+def sql_date(c: str) -> str:
+    """Spark SQL text of :func:`parse_yyyymmdd` for column ``c``."""
+    return f"(CASE WHEN {c} BETWEEN 10000101 AND 99991231 THEN try_to_date(CAST({c} AS STRING), 'yyyyMMdd') END)"
+
+
+def sql_clip(x: str, lo: float, hi: float) -> str:
+    """Spark SQL text of :func:`clip`."""
+    return f"(CASE WHEN {x} < {lo!r}D THEN {lo!r}D WHEN {x} > {hi!r}D THEN {hi!r}D ELSE {x} END)"
+
+
+def sql_ratio(a: str, b: str) -> str:
+    """Spark SQL text of :func:`ratio`."""
+    return f"(CAST({a} AS DOUBLE) / (CAST({b} AS DOUBLE) + {EPSILON!r}D))"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise import SNAPSHOT_DATE
-from churnwise.functions.columns import clip, date_key, nan_to_null, parse_yyyymmdd, ratio
+from churnwise.functions.columns import date_key, sql_clip, sql_date, sql_ratio
 
 MAX_DAILY_SECS = 86400.0
 WINDOW_DAYS = 30
@@ -65,8 +65,8 @@ MASTER_COLUMNS = (
 """The 39 columns of the master (gold) table, in output order."""
 
 
-def _snapshot(cutoff: date) -> tuple[int, F.Column]:
-    return date_key(cutoff), F.lit(cutoff)
+def _snap(cutoff: date) -> str:
+    return f"DATE'{cutoff.isoformat()}'"
 
 
 def transaction_aggregates(payments: DataFrame, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
@@ -75,54 +75,56 @@ def transaction_aggregates(payments: DataFrame, cutoff: date = SNAPSHOT_DATE) ->
     Impossible dates such as 0 still pass the integer cut and count in the sums,
     but give no date to the two maxima.
     """
-    key, _ = _snapshot(cutoff)
-    tx = payments.where(F.col("transaction_date") <= F.lit(key))
+    tx = payments.where(F.col("transaction_date") <= F.lit(date_key(cutoff)))
     return tx.groupBy("msno").agg(
-        F.count("payment_method_id").alias("total_transactions"),
-        F.sum("actual_amount_paid").alias("_paid"),
-        F.avg("payment_plan_days").alias("_plan_days"),
-        F.sum("is_cancel").alias("_cancels"),
-        F.count_if(F.col("actual_amount_paid") == 0).alias("promo_transaction_count"),
-        F.sum("is_auto_renew").alias("_auto_renews"),
-        F.max(parse_yyyymmdd("transaction_date")).alias("last_transaction_date"),
-        F.max(parse_yyyymmdd("membership_expire_date")).alias("last_membership_expire_date"),
+        *[
+            F.expr(e)
+            for e in (
+                "count(payment_method_id) AS total_transactions",
+                "sum(actual_amount_paid) AS _paid",
+                "avg(payment_plan_days) AS _plan_days",
+                "sum(is_cancel) AS _cancels",
+                "count_if(actual_amount_paid = 0) AS promo_transaction_count",
+                "sum(is_auto_renew) AS _auto_renews",
+                f"max({sql_date('transaction_date')}) AS last_transaction_date",
+                f"max({sql_date('membership_expire_date')}) AS last_membership_expire_date",
+            )
+        ]
     )
 
 
-def _transaction_columns(cutoff: date) -> list[F.Column]:
-    _, snap = _snapshot(cutoff)
-    n = F.coalesce(F.col("total_transactions"), F.lit(0)).cast("long")
-    paid = F.coalesce(F.col("_paid").cast("double"), F.lit(0.0))
-    cancels = F.coalesce(F.col("_cancels"), F.lit(0)).cast("long")
-    promos = F.coalesce(F.col("promo_transaction_count"), F.lit(0)).cast("long")
-    renews = F.coalesce(F.col("_auto_renews"), F.lit(0)).cast("long")
+def _transaction_base_sql() -> list[str]:
     return [
-        n.alias("total_transactions"),
-        paid.alias("total_payment"),
-        F.coalesce(F.col("_plan_days"), F.lit(0.0)).alias("avg_plan_days"),
-        cancels.alias("total_cancel_count"),
-        promos.alias("promo_transaction_count"),
-        renews.alias("auto_renew_count"),
-        F.col("last_transaction_date"),
-        F.col("last_membership_expire_date"),
-        F.coalesce(F.datediff(snap, F.col("last_transaction_date")), F.lit(-1))
-        .cast("long")
-        .alias("days_since_last_transaction"),
-        F.coalesce(F.datediff(F.col("last_membership_expire_date"), snap), F.lit(0))
-        .cast("double")
-        .alias("days_until_membership_expire"),
-        ratio(paid, n).alias("avg_payment_value"),
-        clip(ratio(cancels, n), 0.0, 1.0).alias("cancel_rate"),
-        clip(ratio(promos, n), 0.0, 1.0).alias("promo_ratio"),
-        clip(ratio(renews, n), 0.0, 1.0).alias("auto_renew_ratio"),
-        (n > 0).cast("long").alias("has_transaction_history"),
+        "CAST(coalesce(total_transactions, 0) AS BIGINT) AS total_transactions",
+        "coalesce(CAST(_paid AS DOUBLE), 0D) AS total_payment",
+        "coalesce(_plan_days, 0D) AS avg_plan_days",
+        "CAST(coalesce(_cancels, 0) AS BIGINT) AS total_cancel_count",
+        "CAST(coalesce(promo_transaction_count, 0) AS BIGINT) AS promo_transaction_count",
+        "CAST(coalesce(_auto_renews, 0) AS BIGINT) AS auto_renew_count",
+        "last_transaction_date",
+        "last_membership_expire_date",
+    ]
+
+
+def _transaction_derived_sql(cutoff: date) -> list[str]:
+    snap = _snap(cutoff)
+    n = "total_transactions"
+    return [
+        f"CAST(coalesce(datediff({snap}, last_transaction_date), -1) AS BIGINT) AS days_since_last_transaction",
+        f"CAST(coalesce(datediff(last_membership_expire_date, {snap}), 0) AS DOUBLE) AS days_until_membership_expire",
+        f"{sql_ratio('total_payment', n)} AS avg_payment_value",
+        f"{sql_clip(sql_ratio('total_cancel_count', n), 0.0, 1.0)} AS cancel_rate",
+        f"{sql_clip(sql_ratio('promo_transaction_count', n), 0.0, 1.0)} AS promo_ratio",
+        f"{sql_clip(sql_ratio('auto_renew_count', n), 0.0, 1.0)} AS auto_renew_ratio",
+        f"CAST({n} > 0 AS BIGINT) AS has_transaction_history",
     ]
 
 
 def transaction_features(spine: DataFrame, payments: DataFrame, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
     """Payment features per spine user; users without transactions get the absent values."""
     joined = spine.select("msno").join(transaction_aggregates(payments, cutoff), "msno", "left")
-    return joined.select("msno", *_transaction_columns(cutoff))
+    base = joined.selectExpr("msno", *_transaction_base_sql())
+    return base.selectExpr("*", *_transaction_derived_sql(cutoff)).select("msno", *TRANSACTION_COLUMNS)
 
 
 def log_aggregates(user_logs: DataFrame, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
@@ -130,77 +132,82 @@ def log_aggregates(user_logs: DataFrame, cutoff: date = SNAPSHOT_DATE) -> DataFr
 
     Lifetime sums use every row dated (as an integer) up to the cutoff; the row
     count ``active_days`` and the two windows use only rows with a real date.
-    Seconds are clipped per row to [0, 86400] before summing.
+    Seconds are clipped per row to [0, 86400] before summing (NaN counts as NULL).
     """
-    key, snap = _snapshot(cutoff)
-    logs = user_logs.where(F.col("date") <= F.lit(key))
-    day = parse_yyyymmdd("date")
-    secs = clip(nan_to_null("total_secs"), 0.0, MAX_DAILY_SECS)
-    songs = F.col("num_25") + F.col("num_50") + F.col("num_75") + F.col("num_985") + F.col("num_100")
-    offset = F.datediff(snap, day)
-    recent = offset.between(0, WINDOW_DAYS - 1)
-    previous = offset.between(WINDOW_DAYS, 2 * WINDOW_DAYS - 1)
+    snap = _snap(cutoff)
+    logs = user_logs.where(F.col("date") <= F.lit(date_key(cutoff))).selectExpr(
+        "msno",
+        "num_unq",
+        "num_100",
+        "num_25 + num_50 + num_75 + num_985 + num_100 AS _songs",
+        f"{sql_date('date')} AS _day",
+        f"{sql_clip('nanvl(total_secs, CAST(NULL AS DOUBLE))', 0.0, MAX_DAILY_SECS)} AS _row_secs",
+    ).selectExpr("*", f"datediff({snap}, _day) AS _offset")
+    last = WINDOW_DAYS - 1
     return logs.groupBy("msno").agg(
-        F.sum(secs).alias("_secs"),
-        F.sum("num_unq").alias("_unique"),
-        F.sum(songs).alias("_songs"),
-        F.sum("num_100").alias("_full"),
-        F.count(day).alias("_days"),
-        F.sum(F.when(recent, secs)).alias("_recent_secs"),
-        F.count_if(recent).alias("_recent_days"),
-        F.sum(F.when(previous, secs)).alias("_previous_secs"),
-        F.count_if(previous).alias("_previous_days"),
+        *[
+            F.expr(e)
+            for e in (
+                "sum(_row_secs) AS _secs",
+                "sum(num_unq) AS _unique",
+                "sum(_songs) AS _songs",
+                "sum(num_100) AS _full",
+                "count(_day) AS _days",
+                f"sum(CASE WHEN _offset BETWEEN 0 AND {last} THEN _row_secs END) AS _recent_secs",
+                f"count_if(_offset BETWEEN 0 AND {last}) AS _recent_days",
+                f"sum(CASE WHEN _offset BETWEEN {WINDOW_DAYS} AND {2 * WINDOW_DAYS - 1} THEN _row_secs END) AS _previous_secs",
+                f"count_if(_offset BETWEEN {WINDOW_DAYS} AND {2 * WINDOW_DAYS - 1}) AS _previous_days",
+            )
+        ]
     )
 
 
-def _listening_columns() -> list[F.Column]:
-    secs = F.coalesce(F.col("_secs"), F.lit(0.0))
-    unique = F.coalesce(F.col("_unique"), F.lit(0)).cast("long")
-    songs = F.coalesce(F.col("_songs"), F.lit(0)).cast("long")
-    full = F.coalesce(F.col("_full"), F.lit(0)).cast("long")
-    days = F.coalesce(F.col("_days"), F.lit(0)).cast("long")
+def _listening_base_sql() -> list[str]:
     return [
-        secs.alias("total_secs_played"),
-        unique.alias("total_unique_songs"),
-        songs.alias("total_songs_played"),
-        full.alias("total_songs_100_percent"),
-        days.alias("active_days"),
-        ratio(secs, days).alias("avg_secs_played_daily"),
-        ratio(unique, days).alias("avg_unique_songs_daily"),
-        clip(ratio(full, songs), 0.0, 1.0).alias("completion_rate"),
-        clip(ratio(unique, songs), 0.0, 1.0).alias("uniqueness_rate"),
-        (days > 0).cast("long").alias("has_log_history"),
+        "coalesce(_secs, 0D) AS total_secs_played",
+        "CAST(coalesce(_unique, 0) AS BIGINT) AS total_unique_songs",
+        "CAST(coalesce(_songs, 0) AS BIGINT) AS total_songs_played",
+        "CAST(coalesce(_full, 0) AS BIGINT) AS total_songs_100_percent",
+        "CAST(coalesce(_days, 0) AS BIGINT) AS active_days",
+        "coalesce(_recent_secs, 0D) AS recent_30_secs",
+        "CAST(coalesce(_recent_days, 0) AS BIGINT) AS recent_30_active_days",
+        "coalesce(_previous_secs, 0D) AS previous_30_secs",
+        "CAST(coalesce(_previous_days, 0) AS BIGINT) AS previous_30_active_days",
     ]
 
 
-def _window_columns(with_trend: bool = False) -> list[F.Column]:
-    recent_secs = F.coalesce(F.col("_recent_secs"), F.lit(0.0))
-    recent_days = F.coalesce(F.col("_recent_days"), F.lit(0)).cast("long")
-    previous_secs = F.coalesce(F.col("_previous_secs"), F.lit(0.0))
-    previous_days = F.coalesce(F.col("_previous_days"), F.lit(0)).cast("long")
-    cols = [
-        recent_secs.alias("recent_30_secs"),
-        recent_days.alias("recent_30_active_days"),
-        previous_secs.alias("previous_30_secs"),
-        previous_days.alias("previous_30_active_days"),
-        clip(ratio(recent_days, previous_days), 0.0, MAX_TREND_RATIO).alias("recent_activity_ratio"),
-        clip(ratio(recent_secs, previous_secs), 0.0, MAX_TREND_RATIO).alias("recent_listening_ratio"),
+def _listening_derived_sql() -> list[str]:
+    return [
+        f"{sql_ratio('total_secs_played', 'active_days')} AS avg_secs_played_daily",
+        f"{sql_ratio('total_unique_songs', 'active_days')} AS avg_unique_songs_daily",
+        f"{sql_clip(sql_ratio('total_songs_100_percent', 'total_songs_played'), 0.0, 1.0)} AS completion_rate",
+        f"{sql_clip(sql_ratio('total_unique_songs', 'total_songs_played'), 0.0, 1.0)} AS uniqueness_rate",
+        "CAST(active_days > 0 AS BIGINT) AS has_log_history",
+    ]
+
+
+def _window_derived_sql() -> list[str]:
+    return [
+        f"{sql_clip(sql_ratio('recent_30_active_days', 'previous_30_active_days'), 0.0, MAX_TREND_RATIO)}"
+        " AS recent_activity_ratio",
+        f"{sql_clip(sql_ratio('recent_30_secs', 'previous_30_secs'), 0.0, MAX_TREND_RATIO)} AS recent_listening_ratio",
     ]
-    if with_trend:
-        cols.append((recent_days - previous_days).alias("activity_trend_abs"))
-    return cols
 
 
 def listening_features(spine: DataFrame, user_logs: DataFrame, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
     """Lifetime listening features per spine user; users without logs get zeros."""
     joined = spine.select("msno").join(log_aggregates(user_logs, cutoff), "msno", "left")
-    return joined.select("msno", *_listening_columns())
+    base = joined.selectExpr("msno", *_listening_base_sql())
+    return base.selectExpr("*", *_listening_derived_sql()).select("msno", *LISTENING_COLUMNS)
 
 
 def activity_windows(spine: DataFrame, user_logs: DataFrame, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
     """Recent (offsets 0..29) against previous (30..59) listening per spine user, with trend ratios."""
     joined = spine.select("msno").join(log_aggregates(user_logs, cutoff), "msno", "left")
-    return joined.select("msno", *_window_columns(with_trend=True))
+    base = joined.selectExpr("msno", *_listening_base_sql())
+    return base.selectExpr(
+        "*", *_window_derived_sql(), "recent_30_active_days - previous_30_active_days AS activity_trend_abs"
+    ).select("msno", *WINDOW_COLUMNS, "activity_trend_abs")
 
 
 def first_member_rows(members: DataFrame) -> DataFrame:
@@ -209,35 +216,32 @@ def first_member_rows(members: DataFrame) -> DataFrame:
     ``min`` over a struct whose fields are preceded by null flags is an ordinary
     partial aggregate, so duplicates are resolved map-side without a sort.
     """
-    order = []
-    for name in ("registration_init_time", "city", "bd", "registered_via", "gender"):
-        order += [F.col(name).isNull().alias(f"_{name}_null"), F.col(name).alias(name)]
-    return members.groupBy("msno").agg(F.min(F.struct(*order)).alias("_m")).select(
-        "msno",
-        *[F.col(f"_m.{name}").alias(name) for name in ("city", "bd", "gender", "registered_via", "registration_init_time")],
+    order = ", ".join(
+        f"{name} IS NULL, {name}" for name in ("registration_init_time", "city", "bd", "registered_via", "gender")
     )
+    picked = members.groupBy("msno").agg(F.expr(f"min(struct({order})) AS _m"))
+    names = ("city", "bd", "gender", "registered_via", "registration_init_time")
+    return picked.selectExpr("msno", *[f"_m.{n} AS {n}" for n in names])
 
 
-def _member_columns(cutoff: date) -> list[F.Column]:
-    _, snap = _snapshot(cutoff)
-    registered = parse_yyyymmdd("registration_init_time")
-    age = F.datediff(snap, registered)
+def _member_sql(cutoff: date) -> list[str]:
+    snap = _snap(cutoff)
+    reg = sql_date("registration_init_time")
     return [
-        F.coalesce(F.col("city"), F.lit(-1)).cast("long").alias("city"),
-        F.col("bd").cast("double").alias("bd"),
-        F.col("gender"),
-        F.coalesce(F.col("registered_via"), F.lit(-1)).cast("long").alias("registered_via"),
-        registered.alias("registration_init_time"),
-        F.when(registered.isNull(), F.lit(0.0))
-        .otherwise(F.when(age < 0, F.lit(0)).otherwise(age).cast("double"))
-        .alias("registration_age_days"),
+        "CAST(coalesce(city, -1) AS BIGINT) AS city",
+        "CAST(bd AS DOUBLE) AS bd",
+        "gender",
+        "CAST(coalesce(registered_via, -1) AS BIGINT) AS registered_via",
+        f"{reg} AS registration_init_time",
+        f"CASE WHEN {reg} IS NULL THEN 0D ELSE CAST(greatest(datediff({snap}, {reg}), 0) AS DOUBLE) END"
+        " AS registration_age_days",
     ]
 
 
 def member_features(spine: DataFrame, members: DataFrame, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
     """Demographics and tenure per spine user; members are not cut by date."""
     joined = spine.select("msno").join(first_member_rows(members), "msno", "left")
-    return joined.select("msno", *_member_columns(cutoff))
+    return joined.selectExpr("msno", *_member_sql(cutoff))
 
 
 def master_table(
@@ -260,11 +264,10 @@ def master_table(
         .join(transaction_aggregates(payments, cutoff), "msno", "left")
         .join(log_aggregates(user_logs, cutoff), "msno", "left")
     )
-    return joined.select(
-        "msno",
-        "is_churn",
-        *_member_columns(cutoff),
-        *_transaction_columns(cutoff),
-        *_listening_columns(),
-        *_window_columns(),
+    base = joined.selectExpr(
+        "msno", "is_churn", *_member_sql(cutoff), *_transaction_base_sql(), *_listening_base_sql()
+    )
+    derived = base.selectExpr(
+        "*", *_transaction_derived_sql(cutoff), *_listening_derived_sql(), *_window_derived_sql()
     )
+    return derived.select(*MASTER_COLUMNS)

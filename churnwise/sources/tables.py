@@ -78,6 +78,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS.get(name)
     if schema is None:
         return df
+    actual = [(f.name, f.dataType) for f in df.schema.fields]
+    if actual == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     present = set(df.columns)
     cols = [
         (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
