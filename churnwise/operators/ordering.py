@@ -61,3 +61,51 @@ def quantile_bin(rank: Column, n: Column, q: int) -> Column:
         F.lit(1), F.floor((F.lit(q) * (rank - 1) + n - 2) / (n - 1).cast("double"))
     ).cast("int")
     return F.when(n >= 2, bin_no).when(n == 1, F.lit(3)).cast("int")
+
+
+def running_totals(
+    df: DataFrame,
+    order: str,
+    groups: Sequence[str],
+    sums: Sequence[str],
+    tiebreak: Sequence[str] = (),
+) -> DataFrame:
+    """Adds inclusive running sums ``cum_<s>`` of ``sums`` in ascending ``order`` within each group, and
+    ``next_<order>``: the following row's value (NULL on a group's last row).
+
+    Same scheme as :func:`global_rank`: a range-partitioned sort fixed in the
+    checkpoint folder, running sums inside each partition (a window per
+    partition, so work stays spread), and per-partition totals and first values
+    that carry across partition boundaries.
+    """
+    keys = [F.col(g) for g in groups] + [F.col(order)] + [F.col(t) for t in tiebreak]
+    numbered = materialize(df.orderBy(*keys).withColumn("_pos", F.monotonically_increasing_id()))
+    numbered = numbered.select(
+        "*",
+        F.shiftright(F.col("_pos"), _LOCAL_BITS).alias("_part"),
+        F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+    ).drop("_pos")
+    inside = Window.partitionBy("_part", *groups).orderBy("_local")
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = numbered.select(
+        "*",
+        *[F.sum(s).over(upto).alias(f"_lc_{s}") for s in sums],
+        F.lead(order).over(inside).alias("_lead"),
+    )
+    parts = numbered.groupBy("_part", *groups).agg(
+        *[F.sum(s).alias(f"_pt_{s}") for s in sums], F.min_by(order, "_local").alias("_first")
+    )
+    across = Window.partitionBy(*groups).orderBy("_part")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        "_part",
+        *groups,
+        *[F.coalesce(F.sum(f"_pt_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
+        F.lead("_first").over(across).alias("_next_first"),
+    )
+    joined = local.join(offsets, ["_part", *groups])
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.col(f"_off_{s}") + F.col(f"_lc_{s}")).alias(f"cum_{s}") for s in sums],
+        F.coalesce(F.col("_lead"), F.col("_next_first")).alias(f"next_{order}"),
+    )

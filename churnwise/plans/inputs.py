@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise import SNAPSHOT_DATE
 from churnwise.operators.features import master_table
 from churnwise.operators.spine import label_spine
+from churnwise.session import materialize
 from churnwise.sources.tables import read_table
 
+_GOLD: dict[tuple[str, str, date], DataFrame] = {}
+_GOLD_LOCK = threading.Lock()
+
 
 def spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label spine of ``data_dir``."""
@@ -18,7 +23,7 @@ def spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
-    """The master table of ``data_dir`` as one lazy plan."""
+    """The master table of ``data_dir`` as one lazy plan (recomputed by every action)."""
     return master_table(
         spine(spark, data_dir),
         read_table(spark, data_dir, "members"),
@@ -26,3 +31,20 @@ def master(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) ->
         read_table(spark, data_dir, "user_logs"),
         cutoff,
     )
+
+
+def gold(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
+    """The master table, computed once per application and data folder and kept in the checkpoint folder.
+
+    Reports and segmentation read the master several times (population
+    statistics, then the rows); reading the stored table keeps the large log
+    scan to a single pass for all of them. The raw tables are treated as
+    immutable for the life of the application.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cutoff)
+    with _GOLD_LOCK:
+        found = _GOLD.get(key)
+        if found is None:
+            found = materialize(master(spark, data_dir, cutoff))
+            _GOLD[key] = found
+        return found

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import profiling, reports
 from churnwise.plans.features import with_master_sql
-from churnwise.plans.inputs import master, spine
+from churnwise.plans.inputs import gold as master, spine
 from churnwise.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import rfm
 from churnwise.operators.ordering import global_rank
 from churnwise.plans.features import with_master_sql
-from churnwise.plans.inputs import master
+from churnwise.plans.inputs import gold as master
 
 
 def global_user_rank(spark: SparkSession, data_dir: str, column: str = "total_payment") -> DataFrame:
@@ -105,3 +105,157 @@ SEGMENT_MEMBERS_SQL = with_master_sql(
 SELECT msno, is_churn, count(*) OVER () AS segment_size FROM seg WHERE rfm_segment = 'Champions'
 ORDER BY msno LIMIT 50"""
 )
+
+
+# --- Clustering -----------------------------------------------------------------------------------------
+
+from churnwise.operators import clustering as cl  # noqa: E402
+from churnwise.operators.dbscan import dbscan as run_dbscan  # noqa: E402
+from churnwise.operators.reports import order_profile, segment_churn  # noqa: E402
+from churnwise.session import materialize  # noqa: E402
+
+
+def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scored behaviour features per spine user, written to the checkpoint folder for reuse."""
+    return materialize(cl.standardize(master(spark, data_dir), keep=("msno", "is_churn")))
+
+
+def cluster_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised behaviour features per (spine user, feature)."""
+    return cl.feature_matrix_long(cl.standardize(master(spark, data_dir)))
+
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spine user on the first two principal components, with the variance they explain."""
+    return cl.pca_projection(standardized_features(spark, data_dir))
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five k-means behaviour clusters (best of twenty seeded starts) per spine user."""
+    z = standardized_features(spark, data_dir)
+    return cl.kmeans_assign(z, cl.fit_kmeans(z))
+
+
+def _profile_kmeans(assigned: DataFrame, m: DataFrame) -> DataFrame:
+    joined = assigned.join(
+        m.select("msno", "is_churn", "days_since_last_transaction", "total_payment", "total_secs_played"), "msno"
+    )
+    churn = segment_churn(joined, "kmeans_cluster")
+    means = joined.groupBy("kmeans_cluster").agg(
+        F.avg("days_since_last_transaction").alias("avg_recency_days"),
+        F.avg("total_payment").alias("avg_total_payment"),
+        F.avg("total_secs_played").alias("avg_total_secs"),
+    )
+    return order_profile(churn.join(means, "kmeans_cluster"), "kmeans_cluster").select(
+        "kmeans_cluster", "user_count", "churn_rate", "avg_recency_days", "avg_total_payment", "avg_total_secs"
+    )
+
+
+def kmeans_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per k-means cluster: size, churn rate, mean recency, payment and listening time."""
+    return _profile_kmeans(kmeans_segments(spark, data_dir), master(spark, data_dir))
+
+
+def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters of all spine users on the principal-component plane (-1 is noise)."""
+    plane = materialize(pca_projection(spark, data_dir).select("msno", "PCA_1", "PCA_2"))
+    return run_dbscan(plane)
+
+
+def _profile_dbscan(assigned: DataFrame, m: DataFrame) -> DataFrame:
+    joined = assigned.join(m.select("msno", "is_churn", "days_since_last_transaction", "total_payment"), "msno")
+    churn = segment_churn(joined, "dbscan_cluster")
+    means = joined.groupBy("dbscan_cluster").agg(
+        F.avg("days_since_last_transaction").alias("avg_recency_days"),
+        F.avg("total_payment").alias("avg_total_payment"),
+    )
+    return order_profile(churn.join(means, "dbscan_cluster"), "dbscan_cluster").select(
+        "dbscan_cluster", "user_count", "churn_rate", "avg_recency_days", "avg_total_payment"
+    )
+
+
+def dbscan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per density cluster, noise included: size, churn rate, mean recency and payment."""
+    return _profile_dbscan(dbscan_clusters(spark, data_dir), master(spark, data_dir))
+
+
+def _summary(spark: SparkSession, analysis: DataFrame, dbscan_labels: DataFrame, explained: float) -> DataFrame:
+    features = F.array(*[F.lit(f) for f in cl.CLUSTER_FEATURES])
+    main = analysis.agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg(F.when(F.col("is_churn").isin(0, 1), F.col("is_churn").cast("double"))).alias("churn_rate"),
+        F.count_distinct("rfm_segment").alias("rfm_segments"),
+        F.count_distinct("kmeans_cluster").alias("kmeans_clusters"),
+    )
+    noise = dbscan_labels.agg(
+        F.count(F.lit(1)).alias("dbscan_points"), F.count_if(F.col("dbscan_cluster") == -1).alias("dbscan_noise")
+    )
+    return main.select(
+        "users", "churn_rate", "rfm_segments", "kmeans_clusters", features.alias("features"),
+        F.lit(explained).alias("explained_variance"),
+        noise.select("dbscan_points").scalar().alias("dbscan_points"),
+        noise.select("dbscan_noise").scalar().alias("dbscan_noise"),
+    )
+
+
+def _analysis_parts(spark: SparkSession, data_dir: str):
+    m = master(spark, data_dir)
+    z = standardized_features(spark, data_dir)
+    components, explained = cl.fit_pca(z)
+    plane = materialize(
+        z.select("msno", *[cl._dot(v, cl.CLUSTER_FEATURES).alias(f"PCA_{j + 1}") for j, v in enumerate(components)])
+    )
+    assigned = cl.kmeans_assign(z, cl.fit_kmeans(z))
+    labels = materialize(run_dbscan(plane))
+    scores = rfm.rfm_segments(rfm.rfm_scores(m)).select("msno", "rfm_vector", "rfm_segment")
+    return m, plane, assigned, labels, scores, explained
+
+
+def analysis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the segmentation run."""
+    m, plane, assigned, labels, scores, explained = _analysis_parts(spark, data_dir)
+    analysis = m.select("msno", "is_churn").join(scores, "msno").join(assigned, "msno")
+    return _summary(spark, analysis, labels, explained)
+
+
+def segmentation_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the analysis table, DBSCAN labels, three profiles and the summary.
+
+    Returns one row per written table: ``table_name, path, rows``.
+    """
+    import posixpath
+
+    from churnwise.operators.transformer import SubscriberFeatures
+    from churnwise.session import output_root
+    from churnwise.sources.tables import write_table
+
+    root = out_dir or posixpath.join(output_root(spark), "analysis")
+    m, plane, assigned, labels, scores, explained = _analysis_parts(spark, data_dir)
+    enriched = SubscriberFeatures().fit(m).transform(m)
+    analysis = (
+        enriched.join(scores.withColumnRenamed("rfm_vector", "RFM_Vector").withColumnRenamed("rfm_segment", "RFM_Segment"), "msno", "left")
+        .join(plane, "msno", "left")
+        .join(assigned, "msno", "left")
+    )
+    outputs = {
+        "analysis": analysis,
+        "dbscan_labels": labels,
+        "rfm_profile": rfm.rfm_profile(rfm.rfm_segments(rfm.rfm_scores(m))),
+        "kmeans_profile": _profile_kmeans(assigned, m),
+        "dbscan_profile": _profile_dbscan(labels, m),
+    }
+    written = []
+    for name, df in outputs.items():
+        path = posixpath.join(root, name)
+        write_table(df, path)
+        written.append((name, path))
+    stored = spark.read.parquet(posixpath.join(root, "analysis")).withColumnRenamed("RFM_Segment", "rfm_segment")
+    summary = _summary(spark, stored, spark.read.parquet(posixpath.join(root, "dbscan_labels")), explained)
+    summary_path = posixpath.join(root, "summary")
+    summary.coalesce(1).write.mode("overwrite").json(summary_path)
+    written.append(("summary", summary_path))
+    counts = [
+        (name, path, spark.read.json(path).count() if name == "summary" else spark.read.parquet(path).count())
+        for name, path in written
+    ]
+    return spark.createDataFrame(counts, "table_name string, path string, rows bigint")
