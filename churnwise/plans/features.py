@@ -213,7 +213,7 @@ def build_master_features(
     The returned DataFrame reads the written table, so later jobs start from
     storage instead of recomputing the joins.
     """
-    path = out_path or master_path(spark)
+    path = out_path or master_path(spark, f"master_{_digest(data_dir)}")
     write_table(master(spark, data_dir, cutoff), path)
     return spark.read.parquet(path)
 
@@ -261,6 +261,15 @@ TABLE_PREVIEW_SQL = with_master_sql(
 )
 
 
-def last_n_columns(df: DataFrame, names) -> DataFrame:
-    """Selects ``names`` from ``df`` (helper for narrow views)."""
-    return df.select(*[F.col(n) for n in names])
+def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the four raw subscription tables to typed zstd Parquet, replacing earlier output."""
+    from churnwise.sources.ingest import default_sources, ingest
+
+    target = out_dir or posixpath.join(output_root(spark), "silver", _digest(data_dir))
+    return ingest(spark, default_sources(data_dir), target)
+
+
+def _digest(data_dir: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]

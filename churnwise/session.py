@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
     Uses the folder already set on the SparkContext, else ``spark.checkpoint.dir``.
-    The folder must be shared storage that every executor can reach; it is never
-    chosen here, because a machine-local fallback would break on a cluster.
+    On a cluster the folder must be shared storage that every executor can reach,
+    so it is never chosen here; only a ``local[...]`` session without a setting
+    gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,7 +24,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        # A single-machine session has no other executors: a private temporary folder is shared enough.
+        configured = tempfile.mkdtemp(prefix="churnwise-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

@@ -46,16 +46,18 @@ def parse_traffic_log(log: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def traffic_log_lines(scored: DataFrame, at: Column | None = None) -> DataFrame:
+def traffic_log_lines(scored: DataFrame, request_col: str = "_request", at: Column | None = None) -> DataFrame:
     """Log lines for scored requests: ``timestamp`` (UTC with offset), ``input`` (all twenty request
-    fields, obsolete ones 0), ``prediction_prob`` (unrounded) and ``prediction_class`` (1 above 0.5)."""
+    fields as received after defaults, obsolete ones 0), ``prediction_prob`` (unrounded) and
+    ``prediction_class`` (1 above 0.5). ``request_col`` is a struct of the request fields."""
     when = at if at is not None else F.current_timestamp()
+    zone = scored.sparkSession.conf.get("spark.sql.session.timeZone")
     request = F.struct(
-        *[F.col(name).alias(name) for name, _, _ in REQUEST_FIELDS],
+        *[F.col(request_col).getField(name).alias(name) for name, _, _ in REQUEST_FIELDS],
         *[F.lit(value).cast(dtype).alias(name) for name, dtype, value in OBSOLETE_FIELDS],
     )
     return scored.select(
-        F.date_format(F.to_utc_timestamp(when, "UTC"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'").alias("timestamp"),
+        F.date_format(F.to_utc_timestamp(when, zone), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'").alias("timestamp"),
         request.alias("input"),
         F.col("_p_raw").alias("prediction_prob"),
         (F.col("_p_raw") > 0.5).cast("int").alias("prediction_class"),
