@@ -9,6 +9,8 @@ from churnwise.plans.inputs import gold
 from churnwise.sources.tables import read_table
 from churnwise.sources.traffic import parse_traffic_log
 
+__all__ = ["drift_baseline", "traffic_log_parse", "numeric_drift", "categorical_drift", "drift_report", "parse_traffic_log"]
+
 
 def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master rows of all spine users (raw ages), restricted to the compared columns."""
