@@ -8,10 +8,10 @@ a 21x2 loading matrix and k centroids.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -134,41 +134,118 @@ def with_nearest(df: DataFrame, centroids: Sequence[Sequence[float]], out: str)
     return dists.withColumn(out, expr.cast("int")).drop(*names)
 
 
+def _initial_centroids(standardized: DataFrame, k: int, starts: int, seed: int, names: list[str]) -> list[list[list[float]]]:
+    """For each start, the ``k`` distinct points with the smallest seeded hash (one job of ``starts`` top-k's)."""
+    distinct = standardized.select(*names).dropDuplicates(names)
+    picks = None
+    for s in range(starts):
+        top = (
+            distinct.orderBy(F.xxhash64(F.lit(seed), F.lit(s), *[F.col(n) for n in names]), *names)
+            .limit(k)
+            .select(F.lit(s).alias("_s"), F.array(*names).alias("z"))
+        )
+        picks = top if picks is None else picks.unionByName(top)
+    chosen: dict[int, list[list[float]]] = {s: [] for s in range(starts)}
+    for row in picks.collect():
+        chosen[row["_s"]].append([float(v) for v in row["z"]])
+    for s in range(starts):
+        while len(chosen[s]) < k:  # fewer distinct points than clusters
+            chosen[s].append(list(chosen[s][-1]))
+    return [chosen[s] for s in range(starts)]
+
+
+def _lloyd_partials(points: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Per (start, cluster): member count, summed squared distance and summed coordinates.
+
+    Each task assigns its points to the nearest centroid of every start with one
+    matrix product and emits one row per (start, cluster); Spark then adds the
+    task partials, so the shuffle carries starts x clusters rows per task.
+    """
+    starts, k, dims = centroids.shape
+    flat = centroids.reshape(starts * k, dims)
+    norms = (flat**2).sum(axis=1)
+    schema = "s int, c int, n long, d double, " + ", ".join(f"s{i} double" for i in range(dims))
+
+    def step(batches):
+        count = np.zeros((starts, k))
+        dist = np.zeros(starts)
+        total = np.zeros((starts, k, dims))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            z = np.stack(pdf["z"].to_numpy()).astype(float)
+            d = (z**2).sum(axis=1)[:, None] - 2.0 * z @ flat.T + norms[None, :]
+            d = np.maximum(d, 0.0).reshape(len(z), starts, k)
+            nearest = d.argmin(axis=2)
+            dist += d.min(axis=2).sum(axis=0)
+            for s in range(starts):
+                count[s] += np.bincount(nearest[:, s], minlength=k)
+                np.add.at(total[s], nearest[:, s], z)
+        rows = []
+        for s in range(starts):
+            for c in range(k):
+                rows.append([s, c, int(count[s, c]), float(dist[s]) if c == 0 else 0.0, *total[s, c].tolist()])
+        yield pd.DataFrame(rows, columns=["s", "c", "n", "d"] + [f"s{i}" for i in range(dims)])
+
+    parts = points.mapInPandas(step, schema)
+    return parts.groupBy("s", "c").agg(
+        F.sum("n").alias("n"), F.sum("d").alias("d"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)]
+    )
+
+
 def fit_kmeans(
     standardized: DataFrame,
     k: int = 5,
     starts: int = 20,
     seed: int = 42,
     features: Sequence[str] = CLUSTER_FEATURES,
-    parallelism: int = 4,
-    max_refine: int = 100,
+    max_iter: int = 300,
 ) -> list[list[float]]:
     """Centroids of the best of ``starts`` seeded k-means runs (lowest within-cluster sum of squares),
-    refined by Lloyd steps until no user changes cluster, and numbered in lexicographic order.
+    each run to a Lloyd fixed point, in lexicographic order.
 
-    The starts run as concurrent Spark jobs over one persisted vector table.
+    All starts advance together: a Lloyd step is one pass over the data that
+    updates every unconverged start at once (see :func:`_lloyd_partials`); only
+    the ``starts x k`` centroids travel to the driver. A centroid that loses all
+    members keeps its position. The winner is finally re-checked with exact
+    JVM-side distances until no centroid moves.
     """
-    data = assemble(standardized, features).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    names = z_names(features)
+    points = standardized.select(F.array(*names).alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        def run(i: int):
-            model = KMeans(k=k, seed=seed + i, featuresCol="features").fit(data)
-            return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, range(starts)))
+        cents = np.array(_initial_centroids(standardized, k, starts, seed, names), dtype=float)
+        cost = np.full(starts, np.inf)
+        active = list(range(starts))
+        for _ in range(max_iter):
+            rows = _lloyd_partials(points, cents[active]).collect()
+            new = cents.copy()
+            step_cost = np.zeros(len(active))
+            for r in rows:
+                step_cost[r["s"]] += r["d"]
+                if r["n"] > 0:
+                    new[active[r["s"]], r["c"]] = [r[f"s{i}"] / r["n"] for i in range(len(names))]
+            still = []
+            for pos, s in enumerate(active):
+                cost[s] = step_cost[pos]
+                if np.abs(new[s] - cents[s]).max() > 1e-12:
+                    still.append(s)
+            cents = new
+            active = still
+            if not active:
+                break
     finally:
-        data.unpersist()
-    centroids = min(results, key=lambda r: r[0])[1]
-    return refine_kmeans(standardized, sorted(centroids), features, max_refine)
+        points.unpersist()
+    best = int(min(range(starts), key=lambda s: (cost[s], s)))
+    return refine_kmeans(standardized, sorted(cents[best].tolist()), features)
 
 
 def refine_kmeans(
-    standardized: DataFrame, centroids: list[list[float]], features: Sequence[str], max_steps: int
+    standardized: DataFrame, centroids: list[list[float]], features: Sequence[str] = CLUSTER_FEATURES, max_steps: int = 100
 ) -> list[list[float]]:
-    """Lloyd steps (assign to nearest, move to members' mean) until centroids stop moving (to 1e-12).
+    """Exact Lloyd steps (JVM-side distances, ties to the lower index) until no centroid moves.
 
-    Each step is one distributed aggregate returning k rows. A centroid that loses
-    all members keeps its position. Centroids are returned in lexicographic order.
+    Each step is one aggregate returning k rows; a centroid without members keeps
+    its position. Centroids are returned in lexicographic order.
     """
     names = z_names(features)
     for _ in range(max_steps):
@@ -178,10 +255,10 @@ def refine_kmeans(
         for r in rows:
             new[r["_c"]] = [float(r[n]) for n in names]
         moved = max(abs(a - b) for old, cur in zip(centroids, new) for a, b in zip(old, cur))
-        centroids = new
+        centroids = sorted(new)
         if moved <= 1e-12:
             break
-    return sorted(centroids)
+    return centroids
 
 
 def kmeans_assign(standardized: DataFrame, centroids: Sequence[Sequence[float]], features: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.operators import clustering as cl
 from churnwise.operators import rfm
+from churnwise.operators.dbscan import dbscan as run_dbscan
 from churnwise.operators.ordering import global_rank
+from churnwise.operators.reports import order_profile, segment_churn
+from churnwise.session import materialize
 from churnwise.plans.features import with_master_sql
 from churnwise.plans.inputs import gold as master
 
@@ -107,33 +113,66 @@ ORDER BY msno LIMIT 50"""
 )
 
 
-# --- Clustering -----------------------------------------------------------------------------------------
+# Clustering
+
+
+_FITTED: dict[tuple, object] = {}
+_FITTED_LOCK = threading.RLock()
+
 
-from churnwise.operators import clustering as cl  # noqa: E402
-from churnwise.operators.dbscan import dbscan as run_dbscan  # noqa: E402
-from churnwise.operators.reports import order_profile, segment_churn  # noqa: E402
-from churnwise.session import materialize  # noqa: E402
+def _fitted(spark: SparkSession, data_dir: str, what: str, fit):
+    """A fitted artefact (projection, centroids, labels) computed once per application and data folder.
+
+    The fits are deterministic for given tables, so every job of the same
+    application reuses them instead of refitting.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
+    with _FITTED_LOCK:
+        if key not in _FITTED:
+            _FITTED[key] = fit()
+        return _FITTED[key]
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored behaviour features per spine user, written to the checkpoint folder for reuse."""
-    return materialize(cl.standardize(master(spark, data_dir), keep=("msno", "is_churn")))
+    return _fitted(
+        spark, data_dir, "standardized",
+        lambda: materialize(cl.standardize(master(spark, data_dir), keep=("msno", "is_churn"))),
+    )
 
 
 def cluster_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised behaviour features per (spine user, feature)."""
-    return cl.feature_matrix_long(cl.standardize(master(spark, data_dir)))
+    return cl.feature_matrix_long(standardized_features(spark, data_dir))
+
+
+def _pca(spark: SparkSession, data_dir: str):
+    return _fitted(spark, data_dir, "pca", lambda: cl.fit_pca(standardized_features(spark, data_dir)))
+
+
+def _plane(spark: SparkSession, data_dir: str) -> DataFrame:
+    def build():
+        components, _ = _pca(spark, data_dir)
+        z = standardized_features(spark, data_dir)
+        cols = [cl._dot(v, cl.CLUSTER_FEATURES).alias(f"PCA_{j + 1}") for j, v in enumerate(components)]
+        return materialize(z.select("msno", *cols))
+
+    return _fitted(spark, data_dir, "plane", build)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spine user on the first two principal components, with the variance they explain."""
-    return cl.pca_projection(standardized_features(spark, data_dir))
+    _, explained = _pca(spark, data_dir)
+    return _plane(spark, data_dir).select("msno", "PCA_1", "PCA_2", F.lit(explained).alias("explained_variance"))
+
+
+def _centroids(spark: SparkSession, data_dir: str):
+    return _fitted(spark, data_dir, "kmeans", lambda: cl.fit_kmeans(standardized_features(spark, data_dir)))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five k-means behaviour clusters (best of twenty seeded starts) per spine user."""
-    z = standardized_features(spark, data_dir)
-    return cl.kmeans_assign(z, cl.fit_kmeans(z))
+    return cl.kmeans_assign(standardized_features(spark, data_dir), _centroids(spark, data_dir))
 
 
 def _profile_kmeans(assigned: DataFrame, m: DataFrame) -> DataFrame:
@@ -158,8 +197,7 @@ def kmeans_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density clusters of all spine users on the principal-component plane (-1 is noise)."""
-    plane = materialize(pca_projection(spark, data_dir).select("msno", "PCA_1", "PCA_2"))
-    return run_dbscan(plane)
+    return _fitted(spark, data_dir, "dbscan", lambda: materialize(run_dbscan(_plane(spark, data_dir))))
 
 
 def _profile_dbscan(assigned: DataFrame, m: DataFrame) -> DataFrame:
@@ -200,13 +238,10 @@ def _summary(spark: SparkSession, analysis: DataFrame, dbscan_labels: DataFrame,
 
 def _analysis_parts(spark: SparkSession, data_dir: str):
     m = master(spark, data_dir)
-    z = standardized_features(spark, data_dir)
-    components, explained = cl.fit_pca(z)
-    plane = materialize(
-        z.select("msno", *[cl._dot(v, cl.CLUSTER_FEATURES).alias(f"PCA_{j + 1}") for j, v in enumerate(components)])
-    )
-    assigned = cl.kmeans_assign(z, cl.fit_kmeans(z))
-    labels = materialize(run_dbscan(plane))
+    _, explained = _pca(spark, data_dir)
+    plane = _plane(spark, data_dir)
+    assigned = kmeans_segments(spark, data_dir)
+    labels = dbscan_clusters(spark, data_dir)
     scores = rfm.rfm_segments(rfm.rfm_scores(m)).select("msno", "rfm_vector", "rfm_segment")
     return m, plane, assigned, labels, scores, explained
 
