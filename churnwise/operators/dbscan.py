@@ -9,8 +9,8 @@ weighted location.
   is core without any distance test; locations in the other (sparse) cells
   count their neighbours by a join against the 5x5 block.
 * Clusters: core locations in one cell are always connected, so components are
-  found on the much smaller graph of cells, by iterated minimum-label
-  propagation with the labels checkpointed every round.
+  found on the much smaller graph of cells (links decided on an 8x8 sub-cell
+  grid), by minimum-label propagation with pointer jumping, checkpointed every round.
 * Border points join the lowest-numbered cluster among the core points within eps.
 
 Clusters are numbered 0, 1, ... in ascending order of the smallest key among
@@ -28,7 +28,11 @@ from churnwise.operators.ordering import global_rank
 from churnwise.session import materialize
 
 NOISE = -1
+SUBCELLS = 8
+"""Sub-cells per cell side used to decide links between cells without comparing every point pair."""
 _OFFSETS = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+_FORWARD = [(dx, dy) for dx, dy in _OFFSETS if dx > 0 or (dx == 0 and dy > 0)]
+_MARGIN = 1e-9
 
 
 def _neighbour_cells() -> F.Column:
@@ -43,6 +47,98 @@ def _within(eps: float) -> F.Column:
     return dx * dx + dy * dy <= F.lit(eps * eps)
 
 
+def _cell_edges(core: DataFrame, side: float, eps: float) -> DataFrame:
+    """Both directions of every link between cells whose core locations come within eps.
+
+    Each cell's core locations are summarised by the occupied sub-cells of an
+    8x8 grid. For a pair of cells, two occupied sub-cells whose farthest corners
+    are within eps prove a link, and pairs whose nearest edges are beyond eps are
+    ruled out, so dense cells are linked without comparing their points. Only
+    cell pairs left undecided compare the locations of the undecided sub-cells.
+    """
+    sub = side / SUBCELLS
+    located = core.select(
+        "cx", "cy", "x", "y",
+        F.least(F.greatest(F.floor((F.col("x") / F.lit(sub)) - F.col("cx") * SUBCELLS), F.lit(0)), F.lit(SUBCELLS - 1)).alias("sx"),
+        F.least(F.greatest(F.floor((F.col("y") / F.lit(sub)) - F.col("cy") * SUBCELLS), F.lit(0)), F.lit(SUBCELLS - 1)).alias("sy"),
+    )
+    occupied = located.select("cx", "cy", "sx", "sy").distinct()
+    # Sub-cell offsets in sub-cell units between a sub-cell of (cx, cy) and one of (ncx, ncy).
+    here = occupied.select(
+        "cx", "cy", "sx", "sy",
+        F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _FORWARD])).alias("o"),
+    ).select("cx", "cy", "sx", "sy", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy"))
+    there = occupied.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("sx").alias("nsx"), F.col("sy").alias("nsy"))
+    gx = F.abs((F.col("ncx") - F.col("cx")) * SUBCELLS + F.col("nsx") - F.col("sx"))
+    gy = F.abs((F.col("ncy") - F.col("cy")) * SUBCELLS + F.col("nsy") - F.col("sy"))
+    near2 = (F.greatest(gx - 1, F.lit(0)) * sub) ** 2 + (F.greatest(gy - 1, F.lit(0)) * sub) ** 2
+    far2 = ((gx + 1) * sub) ** 2 + ((gy + 1) * sub) ** 2
+    limit_in = (eps * (1 - _MARGIN)) ** 2
+    limit_out = (eps * (1 + _MARGIN)) ** 2
+    pairs = here.join(there, ["ncx", "ncy"]).select(
+        "cx", "cy", "ncx", "ncy", "sx", "sy", "nsx", "nsy", (far2 <= limit_in).alias("sure"), (near2 <= limit_out).alias("maybe")
+    ).where("maybe")
+    verdict = pairs.groupBy("cx", "cy", "ncx", "ncy").agg(F.max(F.col("sure").cast("int")).alias("sure"))
+    certain = verdict.where("sure = 1").select("cx", "cy", "ncx", "ncy")
+    undecided = pairs.join(verdict.where("sure = 0").select("cx", "cy", "ncx", "ncy"), ["cx", "cy", "ncx", "ncy"], "left_semi")
+    left = located.select("cx", "cy", "sx", "sy", "x", "y")
+    right = located.select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("sx").alias("nsx"), F.col("sy").alias("nsy"),
+        F.col("x").alias("ox"), F.col("y").alias("oy"),
+    )
+    checked = (
+        undecided.select("cx", "cy", "ncx", "ncy", "sx", "sy", "nsx", "nsy")
+        .join(left, ["cx", "cy", "sx", "sy"])
+        .join(right, ["ncx", "ncy", "nsx", "nsy"])
+        .where(_within(eps))
+        .select("cx", "cy", "ncx", "ncy")
+        .distinct()
+    )
+    forward = certain.unionByName(checked).distinct()
+    return forward.unionByName(
+        forward.select(F.col("ncx").alias("cx"), F.col("ncy").alias("cy"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))
+    )
+
+
+def _cell_id(cx: F.Column, cy: F.Column) -> F.Column:
+    return (cx + F.lit(1 << 30)) * F.lit(1 << 31) + (cy + F.lit(1 << 30))
+
+
+def components(cells: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """``cx, cy, component``: connected components of the cell graph, labelled by their smallest cell id.
+
+    Minimum-label propagation with pointer jumping: each round a cell takes the
+    smallest label among itself and its neighbours, then the label of that
+    label, so the number of rounds grows with the logarithm of the graph's
+    diameter. Labels are checkpointed every round.
+    """
+    ids = cells.select("cx", "cy", _cell_id(F.col("cx"), F.col("cy")).alias("node"))
+    links = edges.select(
+        _cell_id(F.col("cx"), F.col("cy")).alias("node"), _cell_id(F.col("ncx"), F.col("ncy")).alias("other")
+    )
+    labels = materialize(ids.select("node", F.col("node").alias("label")))
+    for _ in range(max_rounds):
+        seen = links.join(labels.select(F.col("node").alias("other"), F.col("label").alias("nl")), "other").groupBy(
+            "node"
+        ).agg(F.min("nl").alias("nl"))
+        spread = labels.join(seen, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        )
+        jumped = spread.join(
+            spread.select(F.col("node").alias("label"), F.col("label").alias("ll")), "label", "left"
+        ).select("node", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
+        updated = materialize(
+            jumped.join(labels.select("node", F.col("label").alias("old")), "node").select(
+                "node", "label", (F.col("label") < F.col("old")).alias("changed")
+            )
+        )
+        changed = updated.where("changed").limit(1).count()
+        labels = updated.drop("changed")
+        if changed == 0:
+            break
+    return ids.join(labels, "node").select("cx", "cy", F.col("label").alias("component"))
+
+
 def dbscan(
     points: DataFrame,
     eps: float = 0.8,
@@ -90,42 +186,11 @@ def dbscan(
 
     # Cell graph: cells with core locations, linked when two of their core locations are within eps.
     core_cells = core.groupBy("cx", "cy").agg(F.min("min_key").alias("label"))
-    other_core = core.select(
-        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("ox"), F.col("y").alias("oy")
-    )
-    edges = (
-        core.select("cx", "cy", "x", "y", _neighbour_cells().alias("n"))
-        .select("cx", "cy", "x", "y", "n.ncx", "n.ncy")
-        .where((F.col("ncx") > F.col("cx")) | ((F.col("ncx") == F.col("cx")) & (F.col("ncy") > F.col("cy"))))
-        .join(other_core, ["ncx", "ncy"])
-        .where(_within(eps))
-        .select("cx", "cy", "ncx", "ncy")
-        .distinct()
-    )
-    edges = materialize(
-        edges.unionByName(
-            edges.select(
-                F.col("ncx").alias("cx"), F.col("ncy").alias("cy"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy")
-            )
-        )
-    )
-    labels = materialize(core_cells)
-    for _ in range(max_rounds):
-        incoming = (
-            edges.join(labels.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("label").alias("nl")), ["ncx", "ncy"])
-            .groupBy("cx", "cy")
-            .agg(F.min("nl").alias("nl"))
-        )
-        updated = materialize(
-            labels.join(incoming, ["cx", "cy"], "left").select(
-                "cx", "cy", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-                (F.col("nl") < F.col("label")).alias("changed"),
-            )
-        )
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
+    edges = materialize(_cell_edges(core, side, eps))
+    labels = components(core_cells.select("cx", "cy"), edges, max_rounds)
+    labels = labels.join(core_cells, ["cx", "cy"]).groupBy("component").agg(F.min("label").alias("label")).join(
+        labels, "component"
+    ).select("cx", "cy", "label")
 
     numbering = global_rank(labels.select("label").distinct(), ["label"], rank_col="cluster_rank")
     cell_cluster = labels.join(numbering, "label").select(

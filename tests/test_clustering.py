@@ -139,3 +139,16 @@ def test_profiles_cover_all_users(spark, data_root):
     summary = S.analysis_summary(spark, d).first()
     assert summary.users == users and summary.dbscan_points == users and len(summary.features) == 21
     assert summary.kmeans_clusters <= 5 and not math.isnan(summary.explained_variance)
+
+
+@pytest.mark.parametrize("gap", [0.79, 0.81])
+def test_dbscan_dense_cells_near_eps(spark, gap):
+    rnd = random.Random(int(gap * 100))
+    left = [(f"l{i:03d}", rnd.uniform(-1.0, 0.0), rnd.uniform(0.0, 1.0)) for i in range(150)]
+    right = [(f"r{i:03d}", rnd.uniform(gap, gap + 1.0), rnd.uniform(0.0, 1.0)) for i in range(150)]
+    left += [("l_edge", 0.0, 0.5)]
+    right += [("r_edge", gap, 0.5)]
+    pts = left + right
+    got = run(spark, pts, 0.8, 5)
+    assert got == brute_dbscan(pts, 0.8, 5)
+    assert (got["l_edge"] == got["r_edge"]) == (gap <= 0.8)
