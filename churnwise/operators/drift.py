@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from churnwise.functions.stats import chisquare_pvalue, ks_pvalue, two_proportion_pvalue
+from churnwise.functions.stats import chi2_sf, ks_pvalue, two_proportion_pvalue
 from churnwise.operators.ordering import running_totals
 
 DRIFT_COLUMNS = (
@@ -151,6 +151,29 @@ def categorical_statistics(counts: DataFrame, categorical_columns: Sequence[str]
     )
 
 
+def category_tests(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per categorical column: the Pearson statistic of current counts against baseline shares scaled to
+    the current size, whether a category absent from the baseline occurs, and the counts of the first
+    category (for the two-category z-test). One aggregate; a few numbers per column."""
+    cats = counts.where(F.col("column_name").isin(*columns)).select("column_name", "cat", "b", "c")
+    totals = cats.groupBy("column_name").agg(F.sum("b").alias("nb"), F.sum("c").alias("nc"))
+    expected = F.col("b") * F.col("nc") / F.col("nb")
+    return (
+        cats.join(totals, "column_name")
+        .where((F.col("nb") > 0) & (F.col("nc") > 0))
+        .groupBy("column_name")
+        .agg(
+            F.count(F.lit(1)).alias("categories"),
+            F.first("nb").alias("nb"),
+            F.first("nc").alias("nc"),
+            F.sum(F.when(F.col("b") > 0, (F.col("c") - expected) ** 2 / expected)).alias("chi2"),
+            F.max((F.col("b") == 0) & (F.col("c") > 0)).alias("unexpected"),
+            F.min_by("b", "cat").alias("b_first"),
+            F.min_by("c", "cat").alias("c_first"),
+        )
+    )
+
+
 def numeric_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """``column_name, ks_statistic, wasserstein`` for each numeric column."""
     cols = compared_columns(baseline, current, columns)
@@ -190,20 +213,16 @@ def drift_verdict(spark: SparkSession, counts: DataFrame, baseline: DataFrame, c
             results[r["column_name"]] = ("wasserstein", w, w is not None and w >= DISTANCE_LEVEL)
     cat_stats = {r["column_name"]: r for r in categorical_statistics(counts, categorical).collect()}
     if small and cat_stats:
-        rows = counts.where(F.col("column_name").isin(*cat_stats)).select("column_name", "cat", "b", "c").collect()
-        by_col: dict[str, list] = {}
-        for r in rows:
-            by_col.setdefault(r["column_name"], []).append((r["b"], r["c"]))
-        for c, pairs in by_col.items():
-            nb, nc = sum(b for b, _ in pairs), sum(x for _, x in pairs)
-            if len(pairs) == 2:
-                p = two_proportion_pvalue(pairs[0][0], nb, pairs[0][1], nc)
-                results[c] = ("z", p, p < P_VALUE_LEVEL)
-            elif len(pairs) < 2:
-                results[c] = ("chisquare", 1.0, False)
+        for r in category_tests(counts, list(cat_stats)).collect():
+            if r["categories"] == 2:
+                p = two_proportion_pvalue(r["b_first"], r["nb"], r["c_first"], r["nc"])
+                results[r["column_name"]] = ("z", p, p < P_VALUE_LEVEL)
+            elif r["categories"] < 2:
+                results[r["column_name"]] = ("chisquare", 1.0, False)
             else:
-                p = chisquare_pvalue([x for _, x in pairs], [b * nc / nb for b, _ in pairs])
-                results[c] = ("chisquare", p, p < P_VALUE_LEVEL)
+                stat = float("inf") if r["unexpected"] else r["chi2"]
+                p = chi2_sf(stat, int(r["categories"]) - 1)
+                results[r["column_name"]] = ("chisquare", p, p < P_VALUE_LEVEL)
     elif cat_stats:
         for c, r in cat_stats.items():
             d = r["js_distance"]

@@ -61,8 +61,13 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false
 
 
 def json_fields(text: Column) -> Column:
-    """A JSON object's members as a map of raw texts; NULL when ``text`` is not one strict JSON object."""
-    return F.from_json(text, "map<string,string>", _JSON_OPTIONS)
+    """A JSON object's members as a map of raw texts; NULL when ``text`` is not one strict JSON object.
+
+    Single quotes, unquoted names, NaN and text after the closing brace are rejected.
+    """
+    trimmed = F.trim(text)
+    whole = trimmed.startswith("{") & trimmed.endswith("}")
+    return F.when(whole, F.from_json(text, "map<string,string>", _JSON_OPTIONS))
 
 
 def typed_value(raw: Column, dtype: str) -> Column:

@@ -217,3 +217,25 @@ ORDER BY transactions DESC, payment_method_id ASC NULLS LAST"""
 NUMERIC_FEATURE_VIEW_SQL = with_master_sql(
     "SELECT msno, CAST(total_secs_played AS DOUBLE) AS value, is_churn FROM labelled WHERE total_secs_played IS NOT NULL"
 )
+
+
+def _correlation_sql() -> str:
+    from churnwise.operators.profiling import NUMERIC_FEATURES
+
+    cols = list(NUMERIC_FEATURES) + ["is_churn"]
+    parts = []
+    for a in cols:
+        for b in cols:
+            x, y = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+            both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+            valid = (
+                f"count(CASE WHEN {both} THEN 1 END) >= 2 AND stddev_pop(CASE WHEN {both} THEN {x} END) > 0 "
+                f"AND stddev_pop(CASE WHEN {both} THEN {y} END) > 0"
+            )
+            value = "1.0" if a == b else f"greatest(-1.0, least(1.0, corr({y}, {x})))"
+            parts.append(f"SELECT '{a}' AS column_a, '{b}' AS column_b, CASE WHEN {valid} THEN {value} END AS r FROM labelled")
+    return with_master_sql("\nUNION ALL ".join(parts))
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+"""DuckDB reference for :func:`correlation_matrix` (pairwise-complete Pearson)."""

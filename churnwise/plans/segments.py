@@ -294,3 +294,19 @@ def segmentation_analysis(spark: SparkSession, data_dir: str, out_dir: str | Non
         for name, path in written
     ]
     return spark.createDataFrame(counts, "table_name string, path string, rows bigint")
+
+
+def _cluster_feature_sql() -> str:
+    values = ", ".join(f"('{f}', {i}, CAST({f} AS DOUBLE))" for i, f in enumerate(cl.CLUSTER_FEATURES))
+    return with_master_sql(
+        f""", long AS (SELECT m.msno, v.feature, v.position, coalesce(v.x, 0.0) AS x
+              FROM master m, LATERAL (VALUES {values}) AS v(feature, position, x)),
+     st AS (SELECT feature, avg(x) AS mu, stddev_pop(x) AS sd FROM long GROUP BY feature)
+SELECT msno, long.feature, CAST(position AS INTEGER) AS position,
+       CASE WHEN sd > 0 THEN (x - mu) / sd ELSE 0.0 END AS z
+FROM long JOIN st USING (feature)"""
+    )
+
+
+CLUSTER_FEATURE_MATRIX_SQL = _cluster_feature_sql()
+"""DuckDB reference for :func:`cluster_feature_matrix`."""

@@ -108,3 +108,19 @@ def test_traffic_log_parse_matches_python(spark, data_root):
         if isinstance(obj, dict) and isinstance(obj.get("input"), dict) and "prediction_prob" in obj:
             kept.add(int(n))
     assert {r.line_no for r in D.traffic_log_parse(spark, d).select("line_no").collect()} == kept
+
+
+def test_small_baseline_categorical_tests(spark):
+    base = [("a",)] * 30 + [("b",)] * 50 + [("c",)] * 20
+    cur = [("a",)] * 10 + [("b",)] * 5 + [("c",)] * 15 + [("d",)] * 1
+    b = spark.createDataFrame(base, "g string")
+    c = spark.createDataFrame(cur, "g string")
+    row = drift.drift_report(b, c, ["g"]).first()
+    assert row.method == "chisquare" and row.score == 0.0 and row.drifted  # 'd' never occurs in the baseline
+    c2 = spark.createDataFrame(cur[:-1], "g string")
+    row2 = drift.drift_report(b, c2, ["g"]).first()
+    expected = chisquare_pvalue([10, 5, 15], [30 * 0.3, 50 * 0.3, 20 * 0.3])
+    assert row2.score == pytest.approx(expected, rel=1e-9)
+    two = drift.drift_report(spark.createDataFrame([("x",)] * 40 + [("y",)] * 60, "g string"),
+                             spark.createDataFrame([("x",)] * 30 + [("y",)] * 20, "g string"), ["g"]).first()
+    assert two.method == "z" and two.score == pytest.approx(two_proportion_pvalue(40, 100, 30, 50), rel=1e-9)

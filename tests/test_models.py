@@ -113,10 +113,15 @@ def test_request_validation_rules(spark):
         json.dumps(GOOD)[:40],
         "[1, 2]",
         json.dumps({**GOOD, "total_transactions": 7.0, "total_payment": "1e3"}),
+        json.dumps(GOOD) + " trailing",
+        json.dumps({**GOOD, "total_secs_played": "NaN"}),
     ]
     got = {r.request_id: r for r in validate_requests(requests_frame(spark, bodies)).collect()}
     reasons = [got[i].reject_reason for i in range(len(bodies))]
-    assert reasons == [None, None, "bad_value", "bad_value", "bad_value", "missing_field", "malformed", "malformed", "malformed", None]
+    assert reasons == [
+        None, None, "bad_value", "bad_value", "bad_value", "missing_field", "malformed", "malformed", "malformed", None,
+        "malformed", "bad_value",
+    ]
     first = got[0]
     assert (first.city, first.bd, first.gender, first.registered_via, first.days_since_last_transaction) == (1, 28, "unknown", 7, -1)
     assert got[1].total_transactions == 12 and got[1].city == 4

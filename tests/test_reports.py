@@ -7,6 +7,7 @@ import pytest
 
 from churnwise.operators import reports as ops
 from churnwise.plans import reports as P
+from churnwise.plans import models as M
 from churnwise.plans import segments as S
 
 from tests.conftest import assert_same_rows, duck, folder
@@ -46,6 +47,17 @@ def test_report_matches_sql(spark, data_root, name, module, key, where):
     assert_same_rows(actual, duck(getattr(module, name.upper() + "_SQL"), d), key)
 
 
+@pytest.mark.parametrize(
+    "name,module,key",
+    [("cluster_feature_matrix", S, ["msno", "feature"]), ("correlation_matrix", P, ["column_a", "column_b"]), ("class_balance", M, "rows")],
+)
+@pytest.mark.parametrize("where", ["sf0.001", "odd"])
+def test_statistics_match_sql(spark, data_root, name, module, key, where):
+    d = folder(data_root, where)
+    actual = getattr(module, name)(spark, d).toPandas()
+    assert_same_rows(actual, duck(getattr(module, name.upper() + "_SQL"), d), key, rel=1e-7)
+
+
 @pytest.mark.parametrize("name", ["churn_by_promo_count", "payment_method_usage", "label_distribution", "rfm_profile"])
 def test_ordered_reports_keep_order(spark, data_root, name):
     d = folder(data_root, "sf0.01")
