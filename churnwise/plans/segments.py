@@ -262,7 +262,7 @@ def segmentation_analysis(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     from churnwise.operators.transformer import SubscriberFeatures
     from churnwise.session import output_root
-    from churnwise.sources.tables import write_table
+    from churnwise.sources.tables import write_profile, write_summary, write_table
 
     root = out_dir or posixpath.join(output_root(spark), "analysis")
     m, plane, assigned, labels, scores, explained = _analysis_parts(spark, data_dir)
@@ -282,17 +282,22 @@ def segmentation_analysis(spark: SparkSession, data_dir: str, out_dir: str | Non
     written = []
     for name, df in outputs.items():
         path = posixpath.join(root, name)
-        write_table(df, path)
+        (write_profile if name.endswith("_profile") else write_table)(df, path)
         written.append((name, path))
     stored = spark.read.parquet(posixpath.join(root, "analysis")).withColumnRenamed("RFM_Segment", "rfm_segment")
     summary = _summary(spark, stored, spark.read.parquet(posixpath.join(root, "dbscan_labels")), explained)
     summary_path = posixpath.join(root, "summary")
-    summary.coalesce(1).write.mode("overwrite").json(summary_path)
+    write_summary(summary, summary_path)
     written.append(("summary", summary_path))
-    counts = [
-        (name, path, spark.read.json(path).count() if name == "summary" else spark.read.parquet(path).count())
-        for name, path in written
-    ]
+
+    def stored_rows(name: str, path: str) -> int:
+        if name == "summary":
+            return spark.read.json(path).count()
+        if name.endswith("_profile"):
+            return spark.read.option("header", True).csv(path).count()
+        return spark.read.parquet(path).count()
+
+    counts = [(name, path, stored_rows(name, path)) for name, path in written]
     return spark.createDataFrame(counts, "table_name string, path string, rows bigint")
 
 

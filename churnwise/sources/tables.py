@@ -113,3 +113,23 @@ def read_raw_csv(spark: SparkSession, path: str, schema: StructType | None = Non
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "zstd") -> None:
     """Write a table as compressed Parquet (many files, one per task)."""
     df.write.mode(mode).option("compression", compression).parquet(path)
+
+
+def write_profile(df: DataFrame, path: str) -> None:
+    """A small profile table as headered CSV (replacing earlier output)."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_profile(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A profile table written by :func:`write_profile`, typed by ``schema``."""
+    return spark.read.option("header", True).schema(schema).csv(path)
+
+
+def write_summary(df: DataFrame, path: str) -> None:
+    """A one-row summary as JSON (replacing earlier output)."""
+    df.coalesce(1).write.mode("overwrite").json(path)
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """A summary written by :func:`write_summary`."""
+    return spark.read.json(path)

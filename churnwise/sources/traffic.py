@@ -62,3 +62,18 @@ def traffic_log_lines(scored: DataFrame, request_col: str = "_request", at: Colu
         F.col("_p_raw").alias("prediction_prob"),
         (F.col("_p_raw") > 0.5).cast("int").alias("prediction_class"),
     )
+
+
+def read_traffic_log(spark, path: str) -> DataFrame:
+    """A JSON-lines traffic log stored as text files, as ``line_no, line`` rows for :func:`parse_traffic_log`.
+
+    ``line_no`` orders lines within each file and files by name; it is unique but
+    leaves gaps between files.
+    """
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), "line")
+
+
+def append_traffic_log(scored: DataFrame, path: str, request_col: str = "_request") -> None:
+    """Append one JSON line per scored request to the traffic log at ``path``."""
+    traffic_log_lines(scored, request_col).write.mode("append").json(path)
