@@ -15,7 +15,7 @@ from churnwise.operators.profiling import table_profile as profile_columns
 from churnwise.operators.spine import label_spine as build_spine
 from churnwise.operators.transformer import SubscriberFeatures, fit_medians
 from churnwise.operators.validation import validation_failures
-from churnwise.plans.inputs import master, spine
+from churnwise.plans.inputs import gold, master, spine
 from churnwise.session import output_root
 from churnwise.sources.tables import read_table, write_table
 
@@ -220,7 +220,7 @@ def build_master_features(
 
 def fit_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median valid age and median tenure over the master table (28 and 365 when nothing qualifies)."""
-    return fit_medians(master(spark, data_dir).select("bd", "registration_age_days"))
+    return fit_medians(gold(spark, data_dir).select("bd", "registration_age_days"))
 
 
 ENRICHED_COLUMNS = (
@@ -231,7 +231,7 @@ ENRICHED_COLUMNS = (
 
 def enriched_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table after fitting and applying the feature transformer (all columns)."""
-    m = master(spark, data_dir)
+    m = gold(spark, data_dir)
     return SubscriberFeatures().fit(m).transform(m)
 
 
@@ -242,17 +242,17 @@ def enrich_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failing (row, rule) of the master table's data contract; no rows means it passes."""
-    return validation_failures(master(spark, data_dir))
+    return validation_failures(gold(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and non-null count of every master-table column."""
-    return profile_columns(master(spark, data_dir))
+    return profile_columns(gold(spark, data_dir))
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 25 master rows by user key."""
-    return preview_rows(master(spark, data_dir))
+    return preview_rows(gold(spark, data_dir))
 
 
 TABLE_PREVIEW_SQL = with_master_sql(
