@@ -6,7 +6,6 @@ import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnwise import SNAPSHOT_DATE
 from churnwise.operators import features as feat
