@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.churnwise.output.dir"
@@ -57,4 +58,9 @@ def materialize(df: DataFrame) -> DataFrame:
     jobs' plans short. The data survives executor loss.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: otherwise the checkpoint write recomputes the whole plan after the eager count.
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
