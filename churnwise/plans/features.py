@@ -14,7 +14,7 @@ from churnwise.operators.profiling import table_profile as profile_columns
 from churnwise.operators.spine import label_spine as build_spine
 from churnwise.operators.transformer import SubscriberFeatures, fit_medians
 from churnwise.operators.validation import validation_failures
-from churnwise.plans.inputs import gold, master, spine
+from churnwise.plans.inputs import gold, master, register_gold, spine
 from churnwise.session import output_root
 from churnwise.sources.tables import read_table, write_table
 
@@ -209,12 +209,14 @@ def build_master_features(
 ) -> DataFrame:
     """Build the 39-column master table, write it as zstd Parquet (replacing old output) and return it.
 
-    The returned DataFrame reads the written table, so later jobs start from
-    storage instead of recomputing the joins.
+    The returned DataFrame reads the written table, and later jobs of the same
+    application use it as their master table instead of recomputing the joins.
     """
     path = out_path or master_path(spark, f"master_{_digest(data_dir)}")
     write_table(master(spark, data_dir, cutoff), path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    register_gold(spark, data_dir, written, cutoff)
+    return written
 
 
 def fit_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,13 @@ def master(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) ->
     )
 
 
+def register_gold(spark: SparkSession, data_dir: str, table: DataFrame, cutoff: date = SNAPSHOT_DATE) -> None:
+    """Use ``table`` (a written master table of ``data_dir``) as the application's stored master table."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cutoff)
+    with _GOLD_LOCK:
+        _GOLD[key] = table
+
+
 def gold(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
     """The master table, computed once per application and data folder and kept in the checkpoint folder.
 
