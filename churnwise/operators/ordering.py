@@ -46,7 +46,8 @@ def global_rank(
     offsets = counts.select(
         "_part", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    ranked = numbered.join(offsets, ["_part", *groups], "inner")
+    # At most one row per (partition, group): small by construction, so it is broadcast.
+    ranked = numbered.join(F.broadcast(offsets), ["_part", *groups], "inner")
     return ranked.withColumn(
         rank_col, (F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(1)).cast("long")
     ).drop("_part", "_local", "_first", "_offset")
@@ -103,7 +104,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"_pt_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
         F.lead("_first").over(across).alias("_next_first"),
     )
-    joined = local.join(offsets, ["_part", *groups])
+    joined = local.join(F.broadcast(offsets), ["_part", *groups])  # one row per (partition, group)
     return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"_off_{s}") + F.col(f"_lc_{s}")).alias(f"cum_{s}") for s in sums],
