@@ -47,6 +47,33 @@ def _within(eps: float) -> F.Column:
     return dx * dx + dy * dy <= F.lit(eps * eps)
 
 
+def _with_subcell(df: DataFrame, side: float) -> DataFrame:
+    """Adds ``sx, sy``: the point's sub-cell within its cell on the 8x8 grid."""
+    sub = side / SUBCELLS
+    return df.withColumn(
+        "sx", F.least(F.greatest(F.floor((F.col("x") / F.lit(sub)) - F.col("cx") * SUBCELLS), F.lit(0)), F.lit(SUBCELLS - 1))
+    ).withColumn(
+        "sy", F.least(F.greatest(F.floor((F.col("y") / F.lit(sub)) - F.col("cy") * SUBCELLS), F.lit(0)), F.lit(SUBCELLS - 1))
+    )
+
+
+def _point_to_subcell(side: float, eps: float) -> tuple[F.Column, F.Column]:
+    """(sure, maybe) for a point ``x, y`` and sub-cell ``ncx, ncy, nsx, nsy``: every point of the sub-cell
+    is within eps, or some point may be."""
+    sub = side / SUBCELLS
+    x0 = (F.col("ncx") * SUBCELLS + F.col("nsx")) * F.lit(sub)
+    y0 = (F.col("ncy") * SUBCELLS + F.col("nsy")) * F.lit(sub)
+    x1, y1 = x0 + F.lit(sub), y0 + F.lit(sub)
+    px, py = F.col("x"), F.col("y")
+    near_x = F.greatest(x0 - px, F.lit(0.0), px - x1)
+    near_y = F.greatest(y0 - py, F.lit(0.0), py - y1)
+    far_x = F.greatest(F.abs(px - x0), F.abs(px - x1))
+    far_y = F.greatest(F.abs(py - y0), F.abs(py - y1))
+    sure = far_x * far_x + far_y * far_y <= F.lit((eps * (1 - _MARGIN)) ** 2)
+    maybe = near_x * near_x + near_y * near_y <= F.lit((eps * (1 + _MARGIN)) ** 2)
+    return sure, maybe
+
+
 def _cell_edges(core: DataFrame, side: float, eps: float) -> DataFrame:
     """Both directions of every link between cells whose core locations come within eps.
 
@@ -164,18 +191,42 @@ def dbscan(
     located = locations.join(cell_weight, ["cx", "cy"])
 
     # Neighbour counts for locations in sparse cells (dense-cell locations are core outright).
+    # Sparse neighbour cells are compared point by point (they hold fewer than min_samples points);
+    # dense neighbour cells are compared by sub-cell, testing points only where the eps circle cuts one.
+    dense_cells = cell_weight.where(F.col("cell_w") >= min_samples).select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy")
+    )
     sparse = located.where(F.col("cell_w") < min_samples).select("x", "y", "cx", "cy")
-    others = locations.select(
-        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("ox"), F.col("y").alias("oy"), "w"
+    candidates = sparse.select("x", "y", _neighbour_cells().alias("n")).select("x", "y", "n.ncx", "n.ncy")
+    others = _with_subcell(locations.select("x", "y", "cx", "cy", "w"), side).select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("sx").alias("nsx"), F.col("sy").alias("nsy"),
+        F.col("x").alias("ox"), F.col("y").alias("oy"), "w",
     )
-    counts = (
-        sparse.select("x", "y", _neighbour_cells().alias("n"))
-        .select("x", "y", "n.ncx", "n.ncy")
+    to_sparse = (
+        candidates.join(dense_cells, ["ncx", "ncy"], "left_anti")
         .join(others, ["ncx", "ncy"])
         .where(_within(eps))
-        .groupBy("x", "y")
-        .agg(F.sum("w").alias("neighbours"))
+        .select("x", "y", "w")
+    )
+    sub_weight = others.join(dense_cells, ["ncx", "ncy"], "left_semi").groupBy("ncx", "ncy", "nsx", "nsy").agg(
+        F.sum("w").alias("sw")
+    )
+    sure, maybe = _point_to_subcell(side, eps)
+    graded = (
+        candidates.join(dense_cells, ["ncx", "ncy"], "left_semi")
+        .join(sub_weight, ["ncx", "ncy"])
+        .select("x", "y", "ncx", "ncy", "nsx", "nsy", "sw", sure.alias("sure"), maybe.alias("maybe"))
+        .where("maybe")
+    )
+    wholesale = graded.where("sure").select("x", "y", F.col("sw").alias("w"))
+    cut = (
+        graded.where(~F.col("sure"))
+        .select("x", "y", "ncx", "ncy", "nsx", "nsy")
+        .join(others, ["ncx", "ncy", "nsx", "nsy"])
+        .where(_within(eps))
+        .select("x", "y", "w")
     )
+    counts = to_sparse.unionByName(wholesale).unionByName(cut).groupBy("x", "y").agg(F.sum("w").alias("neighbours"))
     flagged = materialize(
         located.join(counts, ["x", "y"], "left").select(
             "x", "y", "cx", "cy", "w", "min_key",
@@ -199,18 +250,29 @@ def dbscan(
     core_located = core.join(cell_cluster, ["cx", "cy"]).select("x", "y", "cx", "cy", "cluster")
 
     # Border locations: non-core, within eps of a core location; lowest cluster number wins.
-    core_side = core_located.select(
-        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("x").alias("ox"), F.col("y").alias("oy"), "cluster"
+    # Core sub-cells entirely within eps settle a cluster at once; only cut sub-cells compare points.
+    core_subs = _with_subcell(core_located, side).select(
+        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("sx").alias("nsx"), F.col("sy").alias("nsy"),
+        F.col("x").alias("ox"), F.col("y").alias("oy"), "cluster",
     )
-    border = (
+    occupied = core_subs.select("ncx", "ncy", "nsx", "nsy", "cluster").distinct()
+    near = (
         flagged.where(~F.col("core"))
         .select("x", "y", _neighbour_cells().alias("n"))
         .select("x", "y", "n.ncx", "n.ncy")
-        .join(core_side, ["ncx", "ncy"])
+        .join(occupied, ["ncx", "ncy"])
+        .select("x", "y", "ncx", "ncy", "nsx", "nsy", "cluster", sure.alias("sure"), maybe.alias("maybe"))
+        .where("maybe")
+    )
+    settled = near.where("sure").select("x", "y", "cluster")
+    tested = (
+        near.where(~F.col("sure"))
+        .select("x", "y", "ncx", "ncy", "nsx", "nsy")
+        .join(core_subs, ["ncx", "ncy", "nsx", "nsy"])
         .where(_within(eps))
-        .groupBy("x", "y")
-        .agg(F.min("cluster").alias("cluster"))
+        .select("x", "y", "cluster")
     )
+    border = settled.unionByName(tested).groupBy("x", "y").agg(F.min("cluster").alias("cluster"))
     assigned = core_located.select("x", "y", "cluster").unionByName(border)
     return (
         pts.join(assigned, ["x", "y"], "left")

@@ -152,3 +152,12 @@ def test_dbscan_dense_cells_near_eps(spark, gap):
     got = run(spark, pts, 0.8, 5)
     assert got == brute_dbscan(pts, 0.8, 5)
     assert (got["l_edge"] == got["r_edge"]) == (gap <= 0.8)
+
+
+@pytest.mark.parametrize("seed,min_samples", [(1, 8), (2, 15), (3, 30)])
+def test_dbscan_sparse_points_around_dense_cells(spark, seed, min_samples):
+    rnd = random.Random(seed)
+    blob = [(f"b{i:04d}", rnd.gauss(0, 0.25), rnd.gauss(0, 0.25)) for i in range(400)]
+    halo = [(f"h{i:04d}", rnd.uniform(-2.5, 2.5), rnd.uniform(-2.5, 2.5)) for i in range(120)]
+    pts = blob + halo
+    assert run(spark, pts, 0.5, min_samples) == brute_dbscan(pts, 0.5, min_samples)
