@@ -8,17 +8,24 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.plans.drift import drift_baseline
-from churnwise.plans.models import churn_model
+from churnwise.plans.models import churn_model, model_path
 from churnwise.session import output_root
 from churnwise.streaming.drift_monitor import run_drift_monitor
 from churnwise.streaming.log_ingest import ingest_user_logs
 from churnwise.streaming.scoring import run_scoring_stream
 
 
+STREAM_LAYOUT = 2
+"""Version of the stream output layout."""
+
+
 def stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Output folder of stream ``name`` reading ``data_dir`` (stable across restarts)."""
+    """Output folder of stream ``name`` reading ``data_dir`` (stable across restarts).
+
+    ``STREAM_LAYOUT`` is part of the path: output written under an older layout is never resumed.
+    """
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return posixpath.join(output_root(spark), "streams", digest, name)
+    return posixpath.join(output_root(spark), "streams", f"v{STREAM_LAYOUT}", digest, name)
 
 
 def user_logs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +35,13 @@ def user_logs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score scoring requests as they arrive, logging each; returns every request scored so far."""
-    return run_scoring_stream(spark, data_dir, churn_model(spark, data_dir), stream_dir(spark, data_dir, "scoring"))
+    """Score scoring requests as they arrive, logging each; returns every request scored so far.
+
+    Progress and results are kept per model, so a retrained model starts its own stream output.
+    """
+    model_key = posixpath.basename(model_path(spark, data_dir))
+    out = stream_dir(spark, data_dir, posixpath.join("scoring", model_key))
+    return run_scoring_stream(spark, data_dir, churn_model(spark, data_dir), out)
 
 
 def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
