@@ -298,3 +298,30 @@ def segment_churn(df: DataFrame, key: str) -> DataFrame:
 def order_profile(df: DataFrame, key: str, extra: Sequence[Column] = ()) -> DataFrame:
     """Profiles ordered by churn rate, highest first (NULL last), then the given tie-breakers and the key."""
     return df.orderBy(F.desc_nulls_last("churn_rate"), *extra, F.asc(key))
+
+
+def primary_payment_method(payments: DataFrame, cutoff=None) -> DataFrame:
+    """``msno, payment_method_id``: each user's most-used method among transactions up to the cutoff.
+
+    Ties go to the smaller method id; rows without a method are ignored. Both
+    steps are partial aggregates, so a user with many rows stays map-side.
+    """
+    from churnwise import SNAPSHOT_DATE
+    from churnwise.functions.columns import date_key
+
+    key = date_key(cutoff or SNAPSHOT_DATE)
+    counts = (
+        payments.where((F.col("transaction_date") <= F.lit(key)) & F.col("payment_method_id").isNotNull())
+        .groupBy("msno", "payment_method_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.groupBy("msno").agg(
+        F.max_by("payment_method_id", F.struct(F.col("n"), -F.col("payment_method_id"))).alias("payment_method_id")
+    )
+
+
+def churn_by_payment_method(spine: DataFrame, payments: DataFrame, cutoff=None) -> DataFrame:
+    """Churn by each labelled user's most-used payment method before the snapshot (NULL: no transaction),
+    largest group first."""
+    users = labelled(spine).join(primary_payment_method(payments, cutoff), "msno", "left")
+    return churn_by(users, "payment_method_id").orderBy(F.desc("user_count"), F.asc_nulls_last("payment_method_id"))

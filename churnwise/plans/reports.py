@@ -239,3 +239,21 @@ def _correlation_sql() -> str:
 
 CORRELATION_MATRIX_SQL = _correlation_sql()
 """DuckDB reference for :func:`correlation_matrix` (pairwise-complete Pearson)."""
+
+
+def churn_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn by each labelled user's most-used payment method before the snapshot date."""
+    return reports.churn_by_payment_method(spine(spark, data_dir), read_table(spark, data_dir, "payments"))
+
+
+CHURN_BY_PAYMENT_METHOD_SQL = with_master_sql(
+    """, per_method AS (SELECT msno, payment_method_id, count(*) AS n FROM payments
+                    WHERE transaction_date <= 20170228 AND payment_method_id IS NOT NULL GROUP BY 1, 2),
+     primary_method AS (SELECT msno, payment_method_id FROM (
+                    SELECT *, row_number() OVER (PARTITION BY msno ORDER BY n DESC, payment_method_id) AS rn FROM per_method)
+                  WHERE rn = 1)
+SELECT p.payment_method_id, count(*) AS user_count, avg(CAST(s.is_churn AS DOUBLE)) AS churn_rate
+FROM spine s LEFT JOIN primary_method p USING (msno) WHERE s.is_churn IN (0, 1)
+GROUP BY 1 ORDER BY user_count DESC, payment_method_id ASC NULLS LAST"""
+)
+"""DuckDB reference for :func:`churn_by_payment_method`."""

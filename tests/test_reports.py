@@ -29,6 +29,7 @@ EXACT = [
     ("business_insights", P, ["insight", "cohort"]),
     ("eda_churn_drivers", P, ["analysis", "cohort"]),
     ("payment_method_usage", P, "payment_method_id"),
+    ("churn_by_payment_method", P, "payment_method_id"),
     ("numeric_feature_view", P, "msno"),
     ("global_user_rank", S, "msno"),
     ("rfm_scores", S, "msno"),
@@ -58,7 +59,7 @@ def test_statistics_match_sql(spark, data_root, name, module, key, where):
     assert_same_rows(actual, duck(getattr(module, name.upper() + "_SQL"), d), key, rel=1e-7)
 
 
-@pytest.mark.parametrize("name", ["churn_by_promo_count", "payment_method_usage", "label_distribution", "rfm_profile"])
+@pytest.mark.parametrize("name", ["churn_by_promo_count", "payment_method_usage", "churn_by_payment_method", "label_distribution", "rfm_profile"])
 def test_ordered_reports_keep_order(spark, data_root, name):
     d = folder(data_root, "sf0.01")
     module = S if hasattr(S, name) else P
@@ -112,3 +113,21 @@ def test_recency_quintiles_keep_ties_together(spark):
     assert sum(r.user_count for r in rows) == 8
     fives = [r for r in rows if r.bin_low <= 5 <= r.bin_high]
     assert fives[0].bin == 1 and fives[0].user_count == 5
+
+
+def test_primary_method_ties_and_late_rows(spark):
+    from churnwise.sources.tables import RAW_SCHEMAS
+
+    pay = spark.createDataFrame(
+        [
+            ("a", 41, 30, 1, 1, 1, 20170101, 20170131, 0),
+            ("a", 38, 30, 1, 1, 1, 20170102, 20170131, 0),  # tie with 41: the smaller id wins
+            ("b", 41, 30, 1, 1, 1, 20170101, 20170131, 0),
+            ("b", 39, 30, 1, 1, 1, 20170301, 20170331, 0),  # after the snapshot: ignored
+            ("b", 39, 30, 1, 1, 1, 20170302, 20170331, 0),
+            ("c", None, 30, 1, 1, 1, 20170101, 20170131, 0),
+        ],
+        RAW_SCHEMAS["payments"],
+    )
+    got = {r.msno: r.payment_method_id for r in ops.primary_payment_method(pay).collect()}
+    assert got == {"a": 38, "b": 41}
