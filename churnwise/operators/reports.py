@@ -325,3 +325,32 @@ def churn_by_payment_method(spine: DataFrame, payments: DataFrame, cutoff=None)
     largest group first."""
     users = labelled(spine).join(primary_payment_method(payments, cutoff), "msno", "left")
     return churn_by(users, "payment_method_id").orderBy(F.desc("user_count"), F.asc_nulls_last("payment_method_id"))
+
+
+def churn_by_registration_channel(master: DataFrame) -> DataFrame:
+    """Per sign-up channel (-1: no member row): labelled users, their share of all labelled users and churn rate."""
+    pop = labelled(master)
+    total = pop.select(F.count(F.lit(1))).scalar()
+    return (
+        churn_by(pop, "registered_via")
+        .select("registered_via", "user_count", (F.col("user_count") / total).alias("share"), "churn_rate")
+        .orderBy(F.desc("user_count"), F.asc("registered_via"))
+    )
+
+
+def daily_scoring_summary(traffic: DataFrame) -> DataFrame:
+    """Per UTC day of parsed traffic-log rows: requests, mean churn probability and share predicted to churn.
+
+    Rows without a time are left out; a missing class counts as not predicted.
+    """
+    day = F.to_date(F.to_utc_timestamp(F.col("event_time"), traffic.sparkSession.conf.get("spark.sql.session.timeZone")))
+    return (
+        traffic.where(F.col("event_time").isNotNull())
+        .groupBy(day.alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.avg("prediction_prob").alias("mean_churn_probability"),
+            F.avg(F.coalesce((F.col("prediction_class") == 1).cast("double"), F.lit(0.0))).alias("churn_share"),
+        )
+        .orderBy("day")
+    )

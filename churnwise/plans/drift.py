@@ -35,3 +35,10 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-column and overall drift verdict of live traffic against the training population."""
     return drift.drift_report(drift_baseline(spark, data_dir), traffic_log_parse(spark, data_dir))
+
+
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily request volume, mean churn probability and churn-prediction share of live traffic."""
+    from churnwise.operators.reports import daily_scoring_summary
+
+    return daily_scoring_summary(traffic_log_parse(spark, data_dir))

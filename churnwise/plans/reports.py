@@ -257,3 +257,16 @@ FROM spine s LEFT JOIN primary_method p USING (msno) WHERE s.is_churn IN (0, 1)
 GROUP BY 1 ORDER BY user_count DESC, payment_method_id ASC NULLS LAST"""
 )
 """DuckDB reference for :func:`churn_by_payment_method`."""
+
+
+def churn_by_registration_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, share and churn rate of labelled users per sign-up channel."""
+    return reports.churn_by_registration_channel(master(spark, data_dir))
+
+
+CHURN_BY_REGISTRATION_CHANNEL_SQL = with_master_sql(
+    """SELECT registered_via, count(*) AS user_count, count(*) / sum(count(*)) OVER () AS share,
+       avg(CAST(is_churn AS DOUBLE)) AS churn_rate
+FROM labelled GROUP BY registered_via ORDER BY user_count DESC, registered_via"""
+)
+"""DuckDB reference for :func:`churn_by_registration_channel`."""

@@ -124,3 +124,16 @@ def test_small_baseline_categorical_tests(spark):
     two = drift.drift_report(spark.createDataFrame([("x",)] * 40 + [("y",)] * 60, "g string"),
                              spark.createDataFrame([("x",)] * 30 + [("y",)] * 20, "g string"), ["g"]).first()
     assert two.method == "z" and two.score == pytest.approx(two_proportion_pvalue(40, 100, 30, 50), rel=1e-9)
+
+
+def test_daily_scoring_summary_matches_python(spark, data_root):
+    import pandas as pd
+
+    d = folder(data_root, "sf0.01")
+    got = D.score_drift_by_day(spark, d).toPandas()
+    rows = D.traffic_log_parse(spark, d).toPandas().dropna(subset=["event_time"])
+    rows["day"] = pd.to_datetime(rows.event_time).dt.date
+    rows["churned"] = (rows.prediction_class == 1).astype(float)
+    exp = rows.groupby("day").agg(requests=("line_no", "size"), mean=("prediction_prob", "mean"), share=("churned", "mean")).reset_index()
+    assert got.requests.tolist() == exp.requests.tolist() and got.requests.sum() == len(rows)
+    assert np.allclose(got.mean_churn_probability, exp["mean"]) and np.allclose(got.churn_share, exp["share"])

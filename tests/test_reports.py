@@ -30,6 +30,7 @@ EXACT = [
     ("eda_churn_drivers", P, ["analysis", "cohort"]),
     ("payment_method_usage", P, "payment_method_id"),
     ("churn_by_payment_method", P, "payment_method_id"),
+    ("churn_by_registration_channel", P, "registered_via"),
     ("numeric_feature_view", P, "msno"),
     ("global_user_rank", S, "msno"),
     ("rfm_scores", S, "msno"),
