@@ -152,3 +152,16 @@ def test_build_master_writes_table(spark, data_root, tmp_path):
     written = P.build_master_features(spark, folder(data_root, "sf0.001"), out)
     assert written.count() == P.label_spine(spark, folder(data_root, "sf0.001")).count()
     assert set(written.columns) == set(MASTER_COLUMNS)
+
+
+def test_repartitioning_changes_nothing_and_one_row_per_user(spark, data_root):
+    from churnwise.sources.tables import read_table
+
+    d = folder(data_root, "odd")
+    tables = {t: read_table(spark, d, t) for t in ("churn_labels", "members", "payments", "user_logs")}
+    base = master_table(label_spine(tables["churn_labels"]), tables["members"], tables["payments"], tables["user_logs"])
+    shuffled = {t: df.repartition(7, F.rand(3)) for t, df in tables.items()}
+    moved = master_table(label_spine(shuffled["churn_labels"]), shuffled["members"], shuffled["payments"], shuffled["user_logs"])
+    assert sorted(map(tuple, base.collect()), key=str) == sorted(map(tuple, moved.collect()), key=str)
+    spine_users = tables["churn_labels"].select("msno").distinct().count()
+    assert base.count() == spine_users == base.select("msno").distinct().count()
