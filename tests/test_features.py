@@ -162,6 +162,12 @@ def test_repartitioning_changes_nothing_and_one_row_per_user(spark, data_root):
     base = master_table(label_spine(tables["churn_labels"]), tables["members"], tables["payments"], tables["user_logs"])
     shuffled = {t: df.repartition(7, F.rand(3)) for t, df in tables.items()}
     moved = master_table(label_spine(shuffled["churn_labels"]), shuffled["members"], shuffled["payments"], shuffled["user_logs"])
-    assert sorted(map(tuple, base.collect()), key=str) == sorted(map(tuple, moved.collect()), key=str)
+    # Double sums may differ in the last bits with the order partial sums are added in.
+    a = sorted(map(tuple, base.collect()), key=lambda r: r[0])
+    b = sorted(map(tuple, moved.collect()), key=lambda r: r[0])
+    assert len(a) == len(b)
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            assert (x == pytest.approx(y, rel=1e-9)) if isinstance(x, float) and isinstance(y, float) else x == y
     spine_users = tables["churn_labels"].select("msno").distinct().count()
     assert base.count() == spine_users == base.select("msno").distinct().count()
