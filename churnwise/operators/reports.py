@@ -282,6 +282,14 @@ def payment_method_usage(payments: DataFrame) -> DataFrame:
 
 def numeric_feature_view(master: DataFrame, feature: str = "total_secs_played") -> DataFrame:
     """One numeric feature as ``value`` with the label, per labelled user whose value is not NULL."""
+    from churnwise.operators.profiling import NUMERIC_FEATURES
+
+    if feature not in NUMERIC_FEATURES:
+        raise ValueError(f"{feature!r} is not a numeric feature; choose one of {', '.join(NUMERIC_FEATURES)}")
+    if feature not in master.columns:
+        master = master.withColumn(
+            "activity_trend_abs", F.col("recent_30_active_days") - F.col("previous_30_active_days")
+        )
     return (
         labelled(master)
         .select("msno", F.col(feature).cast("double").alias("value"), "is_churn")

@@ -132,3 +132,11 @@ def test_primary_method_ties_and_late_rows(spark):
     )
     got = {r.msno: r.payment_method_id for r in ops.primary_payment_method(pay).collect()}
     assert got == {"a": 38, "b": 41}
+
+
+def test_numeric_feature_view_checks_its_feature(spark, data_root):
+    d = folder(data_root, "sf0.001")
+    with pytest.raises(ValueError):
+        P.numeric_feature_view(spark, d, "gender")
+    trend = P.numeric_feature_view(spark, d, "activity_trend_abs")
+    assert trend.count() == P.overall_churn(spark, d).first().user_count
