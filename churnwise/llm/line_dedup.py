@@ -8,7 +8,6 @@ shuffled, compared by their characters and counted, and their last document is c
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

@@ -11,13 +11,13 @@ on the sequence length, not on the number of documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,12 +28,13 @@ from churnwise.operators.ordering import global_rank
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-#: How byte-level BPE cuts a text before it merges; tokens never cross these cuts.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Byte-level BPE cuts a text before each blank that a word follows; tokens never cross such a cut.
+WORD_CUT = re.compile(r" (?=\S)")
+LOOSE_BLANK = re.compile(r" (?!\S)")
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian bytes, worked out once per word and task."""
+    """Token ids of words, each with a blank before it, as little-endian bytes; worked out once per task."""
 
     LIMIT = 1 << 20
 
@@ -47,7 +48,7 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        ids = self.encode(f" {word}")
         if len(word) < 64:
             if len(self) >= self.LIMIT:
                 self.clear()
@@ -58,7 +59,8 @@ class WordIds(dict):
         """Ids of a whole text; one that spells a special token goes to the tokenizer as it is."""
         if any(token in text for token in self.special):
             return self.encode(text)
-        return b"".join(map(self.__getitem__, WORDS.findall(text)))
+        first, *words = WORD_CUT.split(text) if LOOSE_BLANK.search(text) else text.split(" ")
+        return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
