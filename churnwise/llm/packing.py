@@ -15,6 +15,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ LOOSE_BLANK = re.compile(r" (?!\S)")
 
 
 class WordIds(dict):
-    """Token ids of words, each with a blank before it, as little-endian bytes; worked out once per task."""
+    """Token ids of words, each with a blank before it, as little-endian bytes."""
 
     LIMIT = 1 << 20
 
@@ -63,6 +64,12 @@ class WordIds(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The word table of this Python worker; later tasks find it filled."""
+    return WordIds(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of every document: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
@@ -73,7 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary.value)
+        words = word_ids(vocabulary.value)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
