@@ -14,11 +14,12 @@ import os
 import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,45 +30,55 @@ from churnwise.operators.ordering import global_rank
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-#: Byte-level BPE cuts a text before each blank that a word follows; tokens never cross such a cut.
+#: How byte-level BPE cuts a text before it merges; tokens never cross these cuts.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Each blank that a word follows is such a cut.
 WORD_CUT = re.compile(r" (?=\S)")
 LOOSE_BLANK = re.compile(r" (?!\S)")
 
 
-class WordIds(dict):
-    """Token ids of words, each with a blank before it, as little-endian bytes."""
+class Memo(dict):
+    """Results of ``make`` by text, each worked out once while there is room; long texts are not kept."""
 
     LIMIT = 1 << 20
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
+        self.make = make
+
+    def __missing__(self, text: str) -> bytes:
+        made = self.make(text)
+        if len(text) < 64:
+            if len(self) >= self.LIMIT:
+                self.clear()
+            self[text] = made
+        return made
+
+
+class TokenIds:
+    """Token ids of texts as little-endian 32-bit numbers. Words and their pieces are looked up once known."""
+
+    def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.special = [token.content for token in added]
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = Memo(self.encode)
+        self.words = Memo(lambda word: b"".join(map(self.pieces.__getitem__, PIECE.findall(f" {word}"))))
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(f" {word}")
-        if len(word) < 64:
-            if len(self) >= self.LIMIT:
-                self.clear()
-            self[word] = ids
-        return ids
-
     def of(self, text: str) -> bytes:
         """Ids of a whole text; one that spells a special token goes to the tokenizer as it is."""
         if any(token in text for token in self.special):
             return self.encode(text)
         first, *words = WORD_CUT.split(text) if LOOSE_BLANK.search(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        return self.encode(first) + b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
-def word_ids(tokenizer_json: str) -> WordIds:
-    """The word table of this Python worker; later tasks find it filled."""
-    return WordIds(tokenizer_json)
+def token_ids(tokenizer_json: str) -> TokenIds:
+    """The tables of this Python worker; later tasks find them filled."""
+    return TokenIds(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -80,12 +91,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(vocabulary.value)
+        tokenizer = token_ids(vocabulary.value)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = words.of(text.as_py() or "") + end
+                ids = tokenizer.of(text.as_py() or "") + end
                 n = len(ids) // 4
                 edges = [0, *range(n % tokens or tokens, n + 1, tokens)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
