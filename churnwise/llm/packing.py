@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
@@ -38,19 +39,15 @@ LOOSE_BLANK = re.compile(r" (?!\S)")
 
 
 class Memo(dict):
-    """Results of ``make`` by text, each worked out once while there is room; long texts are not kept."""
+    """Results of ``make`` for the first ``room`` texts, common words among them; long texts are not kept."""
 
-    LIMIT = 1 << 20
-
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], bytes], room: int):
         super().__init__()
-        self.make = make
+        self.make, self.room = make, room
 
     def __missing__(self, text: str) -> bytes:
         made = self.make(text)
-        if len(text) < 64:
-            if len(self) >= self.LIMIT:
-                self.clear()
+        if len(text) < 64 and len(self) < self.room:
             self[text] = made
         return made
 
@@ -61,11 +58,12 @@ class TokenIds:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = Memo(self.encode)
-        self.words = Memo(lambda word: b"".join(map(self.pieces.__getitem__, PIECE.findall(f" {word}"))))
+        self.pieces = Memo(self.encode, 1 << 19)
+        self.words = Memo(lambda word: b"".join(map(self.pieces.__getitem__, PIECE.findall(f" {word}"))), 1 << 17)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of(self, text: str) -> bytes:
         """Ids of a whole text; one that spells a special token goes to the tokenizer as it is."""
