@@ -167,7 +167,7 @@ def contaminated(
     """One row for each document and benchmark item that it holds, whole or with few edits.
 
     ``start`` and ``end`` (exclusive) are character positions of the best place, ``edits`` its distance.
-    Case and kind of white space do not count. Items that are null or shorter than ``min_chars`` are not
+    The case of A-Z and the kind of white space do not count. Items that are null or shorter than ``min_chars`` are not
     searched for; null and empty texts hold nothing; repeated documents or items repeat their rows. The
     benchmark is a query set: it is broadcast in blocks of bounded size, one pass over the documents each.
     """
