@@ -19,14 +19,6 @@ def bin_by_edges(c: Column, edges: Sequence[float], labels: Sequence[str]) -> Co
     return expr
 
 
-def right_closed_bin(c: Column, inner_edges: Column) -> Column:
-    """1-based bin of ``c`` for the sorted array of inner edges: the count of inner edges below ``c``, plus one.
-
-    Bin b covers (e[b-1], e[b]]; the lowest bin also holds the lowest value.
-    """
-    return (F.size(F.filter(inner_edges, lambda e: e < c)) + F.lit(1)).cast("int")
-
-
 def equal_width_edges(lo: Column, hi: Column, k: int) -> tuple[Column, Column]:
     """Range of ``k`` equal-width bins over [lo, hi]; a constant range is widened by 0.1% of |lo| (0.001 at 0)."""
     same = lo == hi

@@ -30,7 +30,8 @@ from churnwise.session import materialize
 NOISE = -1
 SUBCELLS = 8
 """Sub-cells per cell side used to decide links between cells without comparing every point pair."""
-_OFFSETS = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+# The four corners of the 5x5 block lie a full cell away both ways, which is beyond eps.
+_OFFSETS = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if abs(dx) + abs(dy) < 4]
 _FORWARD = [(dx, dy) for dx, dy in _OFFSETS if dx > 0 or (dx == 0 and dy > 0)]
 _MARGIN = 1e-9
 
@@ -131,7 +132,7 @@ def _cell_id(cx: F.Column, cy: F.Column) -> F.Column:
     return (cx + F.lit(1 << 30)) * F.lit(1 << 31) + (cy + F.lit(1 << 30))
 
 
-def components(cells: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def components(cells: DataFrame, edges: DataFrame) -> DataFrame:
     """``cx, cy, component``: connected components of the cell graph, labelled by their smallest cell id.
 
     Minimum-label propagation with pointer jumping: each round a cell takes the
@@ -144,7 +145,7 @@ def components(cells: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> Da
         _cell_id(F.col("cx"), F.col("cy")).alias("node"), _cell_id(F.col("ncx"), F.col("ncy")).alias("other")
     )
     labels = materialize(ids.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         seen = links.join(labels.select(F.col("node").alias("other"), F.col("label").alias("nl")), "other").groupBy(
             "node"
         ).agg(F.min("nl").alias("nl"))
@@ -173,7 +174,6 @@ def dbscan(
     key: str = "msno",
     x: str = "PCA_1",
     y: str = "PCA_2",
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """``key, dbscan_cluster`` for every point; -1 is noise. A point counts itself as a neighbour."""
     side = eps / math.sqrt(2.0)
@@ -238,7 +238,7 @@ def dbscan(
     # Cell graph: cells with core locations, linked when two of their core locations are within eps.
     core_cells = core.groupBy("cx", "cy").agg(F.min("min_key").alias("label"))
     edges = materialize(_cell_edges(core, side, eps))
-    labels = components(core_cells.select("cx", "cy"), edges, max_rounds)
+    labels = components(core_cells.select("cx", "cy"), edges)
     labels = labels.join(core_cells, ["cx", "cy"]).groupBy("component").agg(F.min("label").alias("label")).join(
         labels, "component"
     ).select("cx", "cy", "label")

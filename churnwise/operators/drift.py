@@ -24,6 +24,7 @@ from pyspark.sql.types import NumericType
 
 from churnwise.functions.stats import chi2_sf, ks_pvalue, two_proportion_pvalue
 from churnwise.operators.ordering import running_totals
+from churnwise.session import materialize
 
 DRIFT_COLUMNS = (
     "city",
@@ -99,8 +100,8 @@ def numeric_statistics(counts: DataFrame, numeric_columns: Sequence[str]) -> Dat
     totals = nums.groupBy("column_name").agg(
         F.sum("b").alias("nb"),
         F.sum("c").alias("nc"),
-        (F.sum(F.col("num") * F.col("b")) / F.sum("b")).alias("mean_b"),
-    )
+        F.try_divide(F.sum(F.col("num") * F.col("b")), F.sum("b")).alias("mean_b"),
+    ).where((F.col("nb") > 0) & (F.col("nc") > 0))
     spread = nums.join(totals, "column_name").groupBy("column_name").agg(
         F.sqrt(F.sum(F.col("b") * (F.col("num") - F.col("mean_b")) ** 2) / F.first("nb")).alias("sd_b")
     )
@@ -116,7 +117,6 @@ def numeric_statistics(counts: DataFrame, numeric_columns: Sequence[str]) -> Dat
     return (
         stats.join(totals, "column_name")
         .join(spread, "column_name")
-        .where((F.col("nb") > 0) & (F.col("nc") > 0))
         .select(
             "column_name",
             "ks_statistic",
@@ -198,7 +198,11 @@ REPORT_SCHEMA = (
 
 
 def drift_verdict(spark: SparkSession, counts: DataFrame, baseline: DataFrame, columns: Sequence[str], baseline_rows: int) -> DataFrame:
-    """Per-column test, score and verdict from value counts, plus the dataset verdict."""
+    """Per-column test, score and verdict from value counts, plus the dataset verdict.
+
+    The counts are stored once, since every statistic reads them.
+    """
+    counts = materialize(counts)
     kinds = column_kinds(counts, baseline, columns)
     numeric = [c for c in columns if kinds[c]]
     categorical = [c for c in columns if not kinds[c]]
@@ -226,8 +230,11 @@ def drift_verdict(spark: SparkSession, counts: DataFrame, baseline: DataFrame, c
     elif cat_stats:
         for c, r in cat_stats.items():
             d = r["js_distance"]
-            results[c] = ("jensenshannon", d, d >= DISTANCE_LEVEL)
-    ordered = [c for c in columns if c in results]
+            results[c] = ("jensen_shannon", d, d >= DISTANCE_LEVEL)
+    for c in columns:  # without values on one side there is nothing to compare: no score, no drift
+        untested = ("ks" if small else "wasserstein") if kinds[c] else ("chisquare" if small else "jensen_shannon")
+        results.setdefault(c, (untested, None, False))
+    ordered = list(columns)
     if not ordered:
         return spark.createDataFrame([], REPORT_SCHEMA)
     share = sum(1 for c in ordered if results[c][2]) / len(ordered)

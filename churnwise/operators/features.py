@@ -8,7 +8,7 @@ one-to-one on ``msno`` and never see a hot key, however skewed the facts are.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -202,8 +202,13 @@ def listening_features(spine: DataFrame, user_logs: DataFrame, cutoff: date = SN
 
 
 def activity_windows(spine: DataFrame, user_logs: DataFrame, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
-    """Recent (offsets 0..29) against previous (30..59) listening per spine user, with trend ratios."""
-    joined = spine.select("msno").join(log_aggregates(user_logs, cutoff), "msno", "left")
+    """Recent (offsets 0..29) against previous (30..59) listening per spine user, with trend ratios.
+
+    Only the days of the two windows are scanned.
+    """
+    first_day = date_key(cutoff - timedelta(days=2 * WINDOW_DAYS - 1))
+    recent = user_logs.where(F.col("date") >= F.lit(first_day))
+    joined = spine.select("msno").join(log_aggregates(recent, cutoff), "msno", "left")
     base = joined.selectExpr("msno", *_listening_base_sql())
     return base.selectExpr(
         "*", *_window_derived_sql(), "recent_30_active_days - previous_30_active_days AS activity_trend_abs"

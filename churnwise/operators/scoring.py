@@ -57,31 +57,42 @@ REQUEST_ABSENT_INPUTS = (
     ("has_log_history", "bigint", 0),
 )
 
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_fields(text: Column) -> Column:
     """A JSON object's members as a map of raw texts; NULL when ``text`` is not one strict JSON object.
 
-    Single quotes, unquoted names, NaN and text after the closing brace are rejected.
+    Single quotes, unquoted names, NaN and text after the closing brace are rejected. The parser stops
+    after one value, so the text is also parsed inside a list and inside an object: text that goes on
+    after its own value breaks one of the two.
     """
-    trimmed = F.trim(text)
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole, F.from_json(text, "map<string,string>", _JSON_OPTIONS))
+    whole = text.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
+    nested = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _JSON_OPTIONS)
+    return F.when(whole & (F.size(listed) == 1) & (F.size(nested) == 1), F.get(listed, 0))
+
+
+def json_kind(text: Column, name: str) -> Column:
+    """The JSON type of a member, such as ``STRING`` or ``OBJECT<...>``; NULL when absent or null."""
+    member = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    return F.schema_of_variant(member)
 
 
 def typed_value(raw: Column, dtype: str) -> Column:
-    """A JSON member's text typed as ``dtype``: numbers may come as text (blanks trimmed); integer types
+    """A JSON member's text typed as ``dtype``: JSON numbers may come as text (blanks trimmed); integer types
     need a whole number; NaN and infinities are not numbers. NULL when not convertible."""
     if dtype == "string":
         return raw
     text = F.trim(raw)
+    text = F.when(text.rlike(_JSON_NUMBER), text)
     if dtype == "double":
         d = text.try_cast("double")
         return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
-    exact = text.try_cast("decimal(38,6)")
-    whole = (exact == F.floor(exact)) & exact.between(-(2**63), 2**63 - 1)
-    return F.when(whole, exact.cast("bigint"))
+    plain = F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), F.regexp_replace(text, r"\..*", "")).try_cast("bigint")
+    power = F.when(text.rlike("[eE]"), text.try_cast("decimal(38,18)"))
+    return F.coalesce(plain, F.when(power == F.floor(power), power.try_cast("bigint")))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -94,7 +105,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     copies of a message (same id) count once.
     """
     unique = requests.dropDuplicates(["request_id"])
-    parsed = unique.select("request_id", "received_at", json_fields(F.col("body")).alias("_m"))
+    parsed = unique.select("request_id", "received_at", "body", json_fields(F.col("body")).alias("_m"))
     missing = F.lit(False)
     bad = F.lit(False)
     values = {}
@@ -105,6 +116,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         if default is None:
             missing = missing | ~present
         bad = bad | (present & typed.isNull())
+        if dtype == "string":  # a number may stand for its text, an object, list or boolean may not
+            bad = bad | F.coalesce(json_kind(F.col("body"), name).rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False))
         values[name] = F.when(present, typed).otherwise(F.lit(default).cast(dtype) if default is not None else F.lit(None).cast(dtype))
     reason = (
         F.when(F.col("_m").isNull(), "malformed").when(missing, "missing_field").when(bad, "bad_value")

@@ -53,15 +53,16 @@ def schema_failures(df: DataFrame, rules=MASTER_RULES) -> list[tuple[str, str]]:
 def validation_failures(df: DataFrame, rules=MASTER_RULES) -> DataFrame:
     """One row per (row, failed rule): ``msno, column_name, check_name, value`` (value as text, NULL when NULL).
 
-    A missing required column gives one row with NULL ``msno`` and check ``column_present``.
+    A required column that is missing or of the wrong type gives one row with NULL ``msno`` and check
+    ``column_present`` or ``column_type`` (with the type found); its values are not checked.
     """
     spark = df.sparkSession
     schema = "msno string, column_name string, check_name string, value string"
-    missing = [col for col, problem in schema_failures(df, rules) if problem == "column_present"]
+    wrong = dict(schema_failures(df, rules))
     checks: list[Column] = []
     key = F.col("msno") if "msno" in df.columns else F.lit(None).cast("string")
     for rule in rules:
-        if rule.column in missing:
+        if rule.column in wrong:
             continue
         c = F.col(rule.column)
         ok = F.coalesce(rule.passes(c), F.lit(False))
@@ -76,17 +77,17 @@ def validation_failures(df: DataFrame, rules=MASTER_RULES) -> DataFrame:
                 ),
             )
         )
+    found = spark.createDataFrame([(None, c, what, dict(df.dtypes).get(c)) for c, what in wrong.items()], schema)
+    if not checks:
+        return found
     failures = df.select(F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("f")).select("f.*")
-    if missing:
-        absent = spark.createDataFrame([(None, col, "column_present", None) for col in missing], schema)
-        failures = failures.unionByName(absent)
-    return failures
+    return failures.unionByName(found) if wrong else failures
 
 
 def require_valid(df: DataFrame, rules=MASTER_RULES) -> None:
     """Stop the pipeline when any rule fails; the error names the failing checks."""
     failures = validation_failures(df, rules)
-    summary = failures.groupBy("column_name", "check_name").count().limit(20).collect()
+    summary = failures.groupBy("column_name", "check_name").count().collect()
     if summary:
         detail = ", ".join(f"{r['column_name']}:{r['check_name']}={r['count']}" for r in summary)
         raise ValidationError(f"master table failed validation: {detail}")

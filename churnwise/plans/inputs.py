@@ -11,7 +11,7 @@ from churnwise import SNAPSHOT_DATE
 from churnwise.operators.features import master_table
 from churnwise.operators.spine import label_spine
 from churnwise.session import materialize
-from churnwise.sources.tables import read_table
+from churnwise.sources.tables import RAW_SCHEMAS, read_table
 
 _GOLD: dict[tuple[str, str, date], DataFrame] = {}
 _GOLD_LOCK = threading.Lock()
@@ -33,6 +33,21 @@ def master(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) ->
     )
 
 
+def payment_master(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
+    """The master table without listening history, for jobs that use members and payments only.
+
+    One lazy plan that neither needs nor scans the listening logs; their columns hold the values of a user
+    without any.
+    """
+    return master_table(
+        spine(spark, data_dir),
+        read_table(spark, data_dir, "members"),
+        read_table(spark, data_dir, "payments"),
+        spark.createDataFrame([], RAW_SCHEMAS["user_logs"]),
+        cutoff,
+    )
+
+
 def register_gold(spark: SparkSession, data_dir: str, table: DataFrame, cutoff: date = SNAPSHOT_DATE) -> None:
     """Use ``table`` (a written master table of ``data_dir``) as the application's stored master table."""
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cutoff)

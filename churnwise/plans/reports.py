@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import profiling, reports
 from churnwise.plans.features import with_master_sql
-from churnwise.plans.inputs import gold as master, spine
+from churnwise.plans.inputs import gold, payment_master, spine
 from churnwise.sources.tables import read_table
 
 
 def overall_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled users and their overall churn rate."""
-    return reports.overall_churn(master(spark, data_dir))
+    return reports.overall_churn(spine(spark, data_dir))
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,67 +22,67 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_ghost_vs_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of users without transactions before the snapshot against users with some."""
-    return reports.churn_ghost_vs_active(master(spark, data_dir))
+    return reports.churn_ghost_vs_active(payment_master(spark, data_dir))
 
 
 def churn_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by whether the user has any transaction history."""
-    return reports.churn_by_history(master(spark, data_dir))
+    return reports.churn_by_history(payment_master(spark, data_dir))
 
 
 def churn_by_promo_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by number of free transactions: none, one or two, more."""
-    return reports.churn_by_promo_count(master(spark, data_dir))
+    return reports.churn_by_promo_count(payment_master(spark, data_dir))
 
 
 def churn_by_promo_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by promo ratio in three fixed bands."""
-    return reports.churn_by_promo_band(master(spark, data_dir))
+    return reports.churn_by_promo_band(payment_master(spark, data_dir))
 
 
 def churn_by_promo_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by promo ratio in five equal-width bins."""
-    return reports.churn_by_promo_width(master(spark, data_dir))
+    return reports.churn_by_promo_width(payment_master(spark, data_dir))
 
 
 def churn_above_median_promo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn above against at-or-below the median promo count."""
-    return reports.churn_above_median_promo(master(spark, data_dir))
+    return reports.churn_above_median_promo(payment_master(spark, data_dir))
 
 
 def churn_high_promo_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn for promo ratio above one half against the rest."""
-    return reports.churn_high_promo_ratio(master(spark, data_dir))
+    return reports.churn_high_promo_ratio(payment_master(spark, data_dir))
 
 
 def churn_by_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of users who ever cancelled against those who never did."""
-    return reports.churn_by_cancellation(master(spark, data_dir))
+    return reports.churn_by_cancellation(payment_master(spark, data_dir))
 
 
 def churn_by_auto_renew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn of mostly auto-renewing users against manual renewers."""
-    return reports.churn_by_auto_renew(master(spark, data_dir))
+    return reports.churn_by_auto_renew(payment_master(spark, data_dir))
 
 
 def churn_by_recency_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by value quintile of days since the last transaction."""
-    return reports.churn_by_recency_quintile(master(spark, data_dir))
+    return reports.churn_by_recency_quintile(payment_master(spark, data_dir))
 
 
 def recency_histogram_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """60-bin histogram of days since the last transaction, per label."""
-    return reports.recency_histogram_by_label(master(spark, data_dir))
+    return reports.recency_histogram_by_label(payment_master(spark, data_dir))
 
 
 def business_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published churn findings in one table."""
-    return reports.business_insights(master(spark, data_dir))
+    return reports.business_insights(payment_master(spark, data_dir))
 
 
 def eda_churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory churn drivers in one table."""
-    return reports.eda_churn_drivers(master(spark, data_dir))
+    return reports.eda_churn_drivers(payment_master(spark, data_dir))
 
 
 def payment_method_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,17 +92,17 @@ def payment_method_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_feature_view(spark: SparkSession, data_dir: str, feature: str = "total_secs_played") -> DataFrame:
     """One numeric feature with the churn label per labelled user, NULLs removed."""
-    return reports.numeric_feature_view(master(spark, data_dir), feature)
+    return reports.numeric_feature_view(gold(spark, data_dir), feature)
 
 
 def box_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-number summary of every numeric feature per label."""
-    return profiling.box_stats_by_label(master(spark, data_dir))
+    return profiling.box_stats_by_label(gold(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise-complete Pearson correlations of the numeric features and the label."""
-    return profiling.correlation_matrix(master(spark, data_dir))
+    return profiling.correlation_matrix(gold(spark, data_dir))
 
 
 def sample_users(spark: SparkSession, data_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
@@ -261,7 +261,7 @@ GROUP BY 1 ORDER BY user_count DESC, payment_method_id ASC NULLS LAST"""
 
 def churn_by_registration_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, share and churn rate of labelled users per sign-up channel."""
-    return reports.churn_by_registration_channel(master(spark, data_dir))
+    return reports.churn_by_registration_channel(payment_master(spark, data_dir))
 
 
 CHURN_BY_REGISTRATION_CHANNEL_SQL = with_master_sql(

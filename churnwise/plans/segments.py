@@ -10,27 +10,29 @@ from pyspark.sql import functions as F
 from churnwise.operators import clustering as cl
 from churnwise.operators import rfm
 from churnwise.operators.dbscan import dbscan as run_dbscan
+from churnwise.operators.features import LISTENING_COLUMNS, WINDOW_COLUMNS
 from churnwise.operators.ordering import global_rank
 from churnwise.operators.reports import order_profile, segment_churn
 from churnwise.session import materialize
 from churnwise.plans.features import with_master_sql
-from churnwise.plans.inputs import gold as master
+from churnwise.plans.inputs import gold, payment_master
 
 
 def global_user_rank(spark: SparkSession, data_dir: str, column: str = "total_payment") -> DataFrame:
     """Every spine user ranked by ``column`` ascending (NULLs last), ties broken by key."""
-    values = master(spark, data_dir).select("msno", F.col(column).cast("double").alias("value"))
+    table = gold if column in (*LISTENING_COLUMNS, *WINDOW_COLUMNS) else payment_master
+    values = table(spark, data_dir).select("msno", F.col(column).cast("double").alias("value"))
     return global_rank(values, [F.asc_nulls_last("value"), F.asc("msno")]).select("msno", "value", "rank")
 
 
 def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores and segment per spine user, with the metrics the profiles average."""
-    return rfm.rfm_segments(rfm.rfm_scores(master(spark, data_dir)))
+    return rfm.rfm_segments(rfm.rfm_scores(payment_master(spark, data_dir)))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary quintile scores and the RFM vector per spine user."""
-    return rfm.rfm_scores(master(spark, data_dir)).select("msno", "r_score", "f_score", "m_score", "rfm_vector")
+    return rfm.rfm_scores(payment_master(spark, data_dir)).select("msno", "r_score", "f_score", "m_score", "rfm_vector")
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored behaviour features per spine user, written to the checkpoint folder for reuse."""
     return _fitted(
         spark, data_dir, "standardized",
-        lambda: materialize(cl.standardize(master(spark, data_dir), keep=("msno", "is_churn"))),
+        lambda: materialize(cl.standardize(gold(spark, data_dir), keep=("msno", "is_churn"))),
     )
 
 
@@ -192,7 +194,7 @@ def _profile_kmeans(assigned: DataFrame, m: DataFrame) -> DataFrame:
 
 def kmeans_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per k-means cluster: size, churn rate, mean recency, payment and listening time."""
-    return _profile_kmeans(kmeans_segments(spark, data_dir), master(spark, data_dir))
+    return _profile_kmeans(kmeans_segments(spark, data_dir), gold(spark, data_dir))
 
 
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +216,7 @@ def _profile_dbscan(assigned: DataFrame, m: DataFrame) -> DataFrame:
 
 def dbscan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per density cluster, noise included: size, churn rate, mean recency and payment."""
-    return _profile_dbscan(dbscan_clusters(spark, data_dir), master(spark, data_dir))
+    return _profile_dbscan(dbscan_clusters(spark, data_dir), gold(spark, data_dir))
 
 
 def _summary(spark: SparkSession, analysis: DataFrame, dbscan_labels: DataFrame, explained: float) -> DataFrame:
@@ -237,7 +239,7 @@ def _summary(spark: SparkSession, analysis: DataFrame, dbscan_labels: DataFrame,
 
 
 def _analysis_parts(spark: SparkSession, data_dir: str):
-    m = master(spark, data_dir)
+    m = gold(spark, data_dir)
     _, explained = _pca(spark, data_dir)
     plane = _plane(spark, data_dir)
     assigned = kmeans_segments(spark, data_dir)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.operators.scoring import OBSOLETE_FIELDS, REQUEST_FIELDS, json_fields, typed_value
+from churnwise.operators.scoring import OBSOLETE_FIELDS, REQUEST_FIELDS, json_fields, json_kind, typed_value
 
-_OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_OFFSET = r"[T ][0-9:.]+ ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def utc_instant(text: Column) -> Column:
     """ISO-8601 text as a timestamp; text without an offset is read as UTC. NULL when unparseable."""
-    with_zone = F.when(text.rlike(_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    timed = F.when(text.rlike(_DATE_ONLY), F.concat(text, F.lit("T00:00:00"))).otherwise(text)
+    with_zone = F.when(timed.rlike(_OFFSET), timed).otherwise(F.concat(timed, F.lit("Z")))
     return with_zone.try_cast("timestamp")
 
 
@@ -25,12 +27,13 @@ def parse_traffic_log(log: DataFrame, line_col: str = "line") -> DataFrame:
     Field values that are JSON null or not convertible become NULL.
     """
     top = json_fields(F.col(line_col))
-    staged = log.select("line_no", top.alias("_m")).select(
-        "line_no", "_m", json_fields(F.element_at(F.col("_m"), F.lit("input"))).alias("_in")
+    staged = log.select("line_no", top.alias("_m"), json_kind(F.col(line_col), "input").alias("_kind")).select(
+        "line_no", "_m", "_kind", json_fields(F.element_at(F.col("_m"), F.lit("input"))).alias("_in")
     )
     usable = staged.where(
         F.col("_m").isNotNull()
         & F.col("_in").isNotNull()
+        & F.coalesce(F.col("_kind") != "STRING", F.lit(True))  # text that spells an object is not one
         & F.map_contains_key(F.col("_m"), F.lit("prediction_prob"))
     )
     fields = [

@@ -134,7 +134,7 @@ def test_kmeans_result_law(spark, data_root):
 
 def test_profiles_cover_all_users(spark, data_root):
     d = folder(data_root, "sf0.001")
-    users = S.master(spark, d).count()
+    users = S.gold(spark, d).count()
     assert S.dbscan_profile(spark, d).toPandas().user_count.sum() == users
     summary = S.analysis_summary(spark, d).first()
     assert summary.users == users and summary.dbscan_points == users and len(summary.features) == 21
