@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import drift
+from churnwise.operators import drift, reports
 from churnwise.plans.inputs import gold
 from churnwise.sources.tables import read_table
 from churnwise.sources.traffic import parse_traffic_log
@@ -37,8 +37,6 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_report(drift_baseline(spark, data_dir), traffic_log_parse(spark, data_dir))
 
 
-def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily request volume, mean churn probability and churn-prediction share of live traffic."""
-    from churnwise.operators.reports import daily_scoring_summary
-
-    return daily_scoring_summary(traffic_log_parse(spark, data_dir))
+    return reports.daily_scoring_summary(traffic_log_parse(spark, data_dir))

@@ -6,22 +6,19 @@ import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from churnwise.sources.tables import RAW_SCHEMAS, RAW_TABLES, normalize_columns, read_raw_csv, write_table
+from churnwise.sources.tables import RAW_SCHEMAS, RAW_TABLES, normalize_columns, read_raw_csv, require_types, write_table
 
 
 def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Raw table ``name`` at ``path`` (CSV when the path ends in ``.csv``, else Parquet),
-    with normalised column names and its declared types."""
+    with normalised column names. Parquet columns must have their declared types."""
     schema = RAW_SCHEMAS[name]
     if path.lower().endswith(".csv") or path.lower().endswith(".csv.gz"):
         return read_raw_csv(spark, path, schema)
     df = normalize_columns(spark.read.parquet(path))
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"{path}: missing columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    require_types(df, schema, path)
+    return df.select(*schema.names)
 
 
 def ingest(spark: SparkSession, sources: Mapping[str, str], out_dir: str) -> DataFrame:

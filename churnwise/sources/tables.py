@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,20 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
+def column_types(df: DataFrame, expected: Mapping[str, str]) -> list[tuple[str, str, str | None]]:
+    """(column, expected type, found type or None) of each required column; names ignore case and outer blanks."""
+    found = {f.name.strip().lower(): f.dataType.simpleString() for f in df.schema.fields}
+    return [(column, dtype, found.get(column)) for column, dtype in expected.items()]
+
+
+def require_types(df: DataFrame, schema: StructType, source: str) -> None:
+    """Raises with every column of ``df`` that is missing or not of its declared type."""
+    checks = column_types(df, {f.name: f.dataType.simpleString() for f in schema.fields})
+    wrong = [f"{column}: {found or 'missing'} instead of {dtype}" for column, dtype, found in checks if found != dtype]
+    if wrong:
+        raise ValueError(f"{source}: " + "; ".join(wrong))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a Parquet table, typed by its declared schema when it has one.
 
@@ -81,12 +96,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     actual = [(f.name, f.dataType) for f in df.schema.fields]
     if actual == [(f.name, f.dataType) for f in schema.fields]:
         return df
-    present = set(df.columns)
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{table_path(data_dir, name)}: missing columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

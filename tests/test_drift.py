@@ -130,7 +130,7 @@ def test_daily_scoring_summary_matches_python(spark, data_root):
     import pandas as pd
 
     d = folder(data_root, "sf0.01")
-    got = D.score_drift_by_day(spark, d).toPandas()
+    got = D.daily_scoring_summary(spark, d).toPandas()
     rows = D.traffic_log_parse(spark, d).toPandas().dropna(subset=["event_time"])
     rows["day"] = pd.to_datetime(rows.event_time).dt.date
     rows["churned"] = (rows.prediction_class == 1).astype(float)
