@@ -11,18 +11,16 @@ on the sequence length, not on the number of documents.
 from __future__ import annotations
 
 import os
-import re
-import struct
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from churnwise.llm.common import read, stored
@@ -32,50 +30,47 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 #: How byte-level BPE cuts a text before it merges; tokens never cross these cuts.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Each blank that a word follows is such a cut.
-WORD_CUT = re.compile(r" (?=\S)")
-LOOSE_BLANK = re.compile(r" (?!\S)")
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class Memo(dict):
-    """Results of ``make`` for the first ``room`` texts, common words among them; long texts are not kept."""
+def token_bytes() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
 
-    def __init__(self, make: Callable[[str], bytes], room: int):
-        super().__init__()
-        self.make, self.room = make, room
-
-    def __missing__(self, text: str) -> bytes:
-        made = self.make(text)
-        if len(text) < 64 and len(self) < self.room:
-            self[text] = made
-        return made
+    Printable Latin-1 characters stand for themselves, the characters from 256 on for the other bytes.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class TokenIds:
-    """Token ids of texts as little-endian 32-bit numbers. Words and their pieces are looked up once known."""
+    """Token ids of texts as little-endian 32-bit numbers.
+
+    The vocabulary numbers its tokens in the order of their merges, so tiktoken, which merges by
+    number, gives the tokenizer's own ids in about a third of the time.
+    """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = Memo(self.encode, 1 << 19)
-        self.words = Memo(lambda word: b"".join(map(self.pieces.__getitem__, PIECE.findall(f" {word}"))), 1 << 17)
-
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        vocabulary, byte = self.tokenizer.get_vocab(with_added_tokens=False), token_bytes()
+        ranks = {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()}
+        self.fast = Encoding("vocabulary", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
 
     def of(self, text: str) -> bytes:
-        """Ids of a whole text; one that spells a special token goes to the tokenizer as it is."""
-        if any(token in text for token in self.special):
-            return self.encode(text)
-        first, *words = WORD_CUT.split(text) if LOOSE_BLANK.search(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.words.__getitem__, words))
+        """Ids of a whole text; one that spells a special token goes to the tokenizer itself."""
+        if not any(token in text for token in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+            except ValueError:
+                # Runs of about a million blanks are too long for tiktoken's pattern matcher.
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
 def token_ids(tokenizer_json: str) -> TokenIds:
-    """The tables of this Python worker; later tasks find them filled."""
+    """The vocabulary of this Python worker; later tasks find it loaded."""
     return TokenIds(tokenizer_json)
 
 

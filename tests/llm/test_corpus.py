@@ -171,7 +171,9 @@ def test_token_ids_equal_the_tokenizer():
     tokenizer = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
         ours = packing.TokenIds(file.read())
-    for text in ("a  b   c \n d \n \n e ", "  x", "it's 's  's\t1 23\r\n", "a <|endoftext|> b", "é  　ü !! ?", " ", ""):
+    letters = "".join(f"a{chr(c)}1 " for c in range(0x3000) if chr(c).isprintable())
+    odd = ["a  b   c \n d \n \n e ", "  x", "it's 's  's\t1 23\r\n", "a <|endoftext|> b", "é  　ü !! ?", " ", ""]
+    for text in (letters, " " * 2_000_000 + "x", *odd):
         assert np.frombuffer(ours.of(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
