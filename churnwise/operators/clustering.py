@@ -154,42 +154,48 @@ def _initial_centroids(standardized: DataFrame, k: int, starts: int, seed: int,
     return [chosen[s] for s in range(starts)]
 
 
-def _lloyd_partials(points: DataFrame, centroids: np.ndarray) -> DataFrame:
-    """Per (start, cluster): member count, summed squared distance and summed coordinates.
+def _lloyd_partials(points: DataFrame, centroids: np.ndarray, before: np.ndarray) -> DataFrame:
+    """Per (start, cluster): member count, members that the centroids ``before`` put elsewhere, summed
+    squared distance and summed coordinates.
 
     Each task assigns its points to the nearest centroid of every start with one
     matrix product and emits one row per (start, cluster); Spark then adds the
     task partials, so the shuffle carries starts x clusters rows per task.
     """
     starts, k, dims = centroids.shape
-    flat = centroids.reshape(starts * k, dims)
-    norms = (flat**2).sum(axis=1)
-    schema = "s int, c int, n long, d double, " + ", ".join(f"s{i} double" for i in range(dims))
+    schema = "s int, c int, n long, moved long, d double, " + ", ".join(f"s{i} double" for i in range(dims))
+
+    def distances(z, to):
+        flat = to.reshape(starts * k, dims)
+        d = (z**2).sum(axis=1)[:, None] - 2.0 * z @ flat.T + (flat**2).sum(axis=1)[None, :]
+        return np.maximum(d, 0.0).reshape(len(z), starts, k)
 
     def step(batches):
         count = np.zeros((starts, k))
-        dist = np.zeros(starts)
+        moved = np.zeros((starts, k))
+        dist = np.zeros((starts, k))
         total = np.zeros((starts, k, dims))
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             z = np.stack(pdf["z"].to_numpy()).astype(float)
-            d = (z**2).sum(axis=1)[:, None] - 2.0 * z @ flat.T + norms[None, :]
-            d = np.maximum(d, 0.0).reshape(len(z), starts, k)
+            d = distances(z, centroids)
             nearest = d.argmin(axis=2)
-            dist += d.min(axis=2).sum(axis=0)
-            for s in range(starts):
-                count[s] += np.bincount(nearest[:, s], minlength=k)
-                np.add.at(total[s], nearest[:, s], z)
-        rows = []
-        for s in range(starts):
-            for c in range(k):
-                rows.append([s, c, int(count[s, c]), float(dist[s]) if c == 0 else 0.0, *total[s, c].tolist()])
-        yield pd.DataFrame(rows, columns=["s", "c", "n", "d"] + [f"s{i}" for i in range(dims)])
+            member = nearest[:, :, None] == np.arange(k)
+            count += member.sum(axis=0)
+            moved += (member & (nearest != distances(z, before).argmin(axis=2))[:, :, None]).sum(axis=0)
+            dist += np.where(member, d, 0.0).sum(axis=0)
+            total += (member.reshape(len(z), starts * k).T.astype(float) @ z).reshape(starts, k, dims)
+        rows = [
+            [s, c, int(count[s, c]), int(moved[s, c]), float(dist[s, c]), *total[s, c].tolist()]
+            for s in range(starts)
+            for c in range(k)
+        ]
+        yield pd.DataFrame(rows, columns=["s", "c", "n", "moved", "d"] + [f"s{i}" for i in range(dims)])
 
     parts = points.mapInPandas(step, schema)
     return parts.groupBy("s", "c").agg(
-        F.sum("n").alias("n"), F.sum("d").alias("d"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dims)]
+        *[F.sum(c).alias(c) for c in ("n", "moved", "d", *(f"s{i}" for i in range(dims)))]
     )
 
 
@@ -199,40 +205,43 @@ def fit_kmeans(
     starts: int = 20,
     seed: int = 42,
     features: Sequence[str] = CLUSTER_FEATURES,
-    max_iter: int = 300,
+    max_iter: int = 2000,
 ) -> list[list[float]]:
     """Centroids of the best of ``starts`` seeded k-means runs (lowest within-cluster sum of squares),
-    each run to a Lloyd fixed point, in lexicographic order.
+    each run until no point changes its cluster, in lexicographic order. Raises if ``max_iter`` steps
+    don't get there.
 
     All starts advance together: a Lloyd step is one pass over the data that
     updates every unconverged start at once (see :func:`_lloyd_partials`); only
     the ``starts x k`` centroids travel to the driver. A centroid that loses all
     members keeps its position. The winner is finally re-checked with exact
-    JVM-side distances until no centroid moves.
+    JVM-side distances.
     """
     names = z_names(features)
     points = standardized.select(F.array(*names).alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cents = np.array(_initial_centroids(standardized, k, starts, seed, names), dtype=float)
+        # No centroids came before the first step, so it never counts as settled.
+        before, first = cents, True
         cost = np.full(starts, np.inf)
         active = list(range(starts))
         for _ in range(max_iter):
-            rows = _lloyd_partials(points, cents[active]).collect()
+            rows = _lloyd_partials(points, cents[active], before[active]).collect()
             new = cents.copy()
-            step_cost = np.zeros(len(active))
+            cost[active] = 0.0
+            moved = np.zeros(starts)
             for r in rows:
-                step_cost[r["s"]] += r["d"]
+                s = active[r["s"]]
+                cost[s] += r["d"]
+                moved[s] += r["moved"]
                 if r["n"] > 0:
-                    new[active[r["s"]], r["c"]] = [r[f"s{i}"] / r["n"] for i in range(len(names))]
-            still = []
-            for pos, s in enumerate(active):
-                cost[s] = step_cost[pos]
-                if np.abs(new[s] - cents[s]).max() > 1e-12:
-                    still.append(s)
-            cents = new
-            active = still
+                    new[s, r["c"]] = [r[f"s{i}"] / r["n"] for i in range(len(names))]
+            active = [s for s in active if first or moved[s]]
+            before, cents, first = cents, new, False
             if not active:
                 break
+        else:
+            raise RuntimeError(f"k-means did not settle within {max_iter} steps")
     finally:
         points.unpersist()
     best = int(min(range(starts), key=lambda s: (cost[s], s)))
@@ -240,25 +249,33 @@ def fit_kmeans(
 
 
 def refine_kmeans(
-    standardized: DataFrame, centroids: list[list[float]], features: Sequence[str] = CLUSTER_FEATURES, max_steps: int = 100
+    standardized: DataFrame, centroids: list[list[float]], features: Sequence[str] = CLUSTER_FEATURES, max_steps: int = 2000
 ) -> list[list[float]]:
-    """Exact Lloyd steps (JVM-side distances, ties to the lower index) until no centroid moves.
+    """Exact Lloyd steps (JVM-side distances, ties to the lower index) until no centroid moves or no
+    point changes its cluster. Raises if ``max_steps`` steps don't get there.
 
     Each step is one aggregate returning k rows; a centroid without members keeps
     its position. Centroids are returned in lexicographic order.
     """
     names = z_names(features)
+    before = None
     for _ in range(max_steps):
         assigned = with_nearest(standardized.select(*names), centroids, "_c")
-        rows = assigned.groupBy("_c").agg(*[F.avg(n).alias(n) for n in names]).collect()
+        # Rounding can move the centroids of a large table for ever, so unchanged members settle it too.
+        assigned = with_nearest(assigned, before, "_b") if before else assigned.withColumn("_b", F.lit(-1))
+        rows = assigned.groupBy("_c").agg(
+            *[F.avg(n).alias(n) for n in names], F.count_if(F.col("_b") != F.col("_c")).alias("moved")
+        ).collect()
+        if not any(r["moved"] for r in rows):
+            return centroids
         new = [list(c) for c in centroids]
         for r in rows:
             new[r["_c"]] = [float(r[n]) for n in names]
-        moved = max(abs(a - b) for old, cur in zip(centroids, new) for a, b in zip(old, cur))
-        centroids = sorted(new)
-        if moved <= 1e-12:
-            break
-    return centroids
+        shift = max(abs(a - b) for old, cur in zip(centroids, new) for a, b in zip(old, cur))
+        before, centroids = centroids, sorted(new)
+        if shift <= 1e-12:
+            return centroids
+    raise RuntimeError(f"k-means did not settle within {max_steps} steps")
 
 
 def kmeans_assign(standardized: DataFrame, centroids: Sequence[Sequence[float]], features: Sequence[str] = CLUSTER_FEATURES) -> DataFrame:

@@ -161,3 +161,14 @@ def test_dbscan_sparse_points_around_dense_cells(spark, seed, min_samples):
     halo = [(f"h{i:04d}", rnd.uniform(-2.5, 2.5), rnd.uniform(-2.5, 2.5)) for i in range(120)]
     pts = blob + halo
     assert run(spark, pts, 0.5, min_samples) == brute_dbscan(pts, 0.5, min_samples)
+
+
+def test_kmeans_raises_instead_of_stopping_early(spark):
+    names = cl.z_names(["a"])
+    rows = spark.createDataFrame([(float(i * i),) for i in range(40)], [names[0]])
+    settled = cl.fit_kmeans(rows, k=3, starts=2, features=["a"])
+    assert cl.refine_kmeans(rows, settled, ["a"]) == settled
+    with pytest.raises(RuntimeError):
+        cl.fit_kmeans(rows, k=3, starts=2, features=["a"], max_iter=1)
+    with pytest.raises(RuntimeError):
+        cl.refine_kmeans(rows, [[0.0], [1.0], [2.0]], ["a"], max_steps=1)
