@@ -47,7 +47,7 @@ class TokenIds:
     """Token ids of texts as little-endian 32-bit numbers.
 
     The vocabulary numbers its tokens in the order of their merges, so tiktoken, which merges by
-    number, gives the tokenizer's own ids in about a third of the time.
+    number, gives the tokenizer's own ids, and sooner.
     """
 
     def __init__(self, tokenizer_json: str):
