@@ -1,9 +1,10 @@
 """Removal of personal data and of the terms that give it away.
 
-E-mail addresses, IP addresses, card and phone numbers are protected entities. Words that stand beside
-an entity may reveal it even when it is masked. The corpus tells how much: the pointwise mutual
+E-mail addresses, IP addresses, card and phone numbers are protected entities. Words in the same text
+may reveal an entity even when it is masked. The corpus tells how much: the pointwise mutual
 information of word and entity, as a share of the entity's own information, is 1 when the word never
-occurs without the entity. Words above a threshold are removed as well, where they stand beside the entity.
+occurs without the entity. Words above a threshold are removed as well, wherever they stand in a text
+that holds the entity.
 """
 
 from __future__ import annotations
@@ -23,12 +24,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
-#: Characters on either side of an entity in which words are looked at.
-CONTEXT_CHARS = 60
 #: Share of an entity's information that a word may give away.
 MAX_DISCLOSURE = 0.9
-#: Different surroundings in which a word must accompany the entity.
-MIN_CONTEXTS = 3
 _WORD = r"\p{L}{3,}"
 
 
@@ -53,8 +50,8 @@ def _valid(kind: Column, match: Column) -> Column:
     )
 
 
-def _located(rows: DataFrame, keys: list[str], patterns: dict[str, str], context: int = 0) -> DataFrame:
-    """Every match of the patterns in ``text``: keys, ``kind``, ``match``, ``start``, ``end`` and what stands around.
+def _located(rows: DataFrame, keys: list[str], patterns: dict[str, str]) -> DataFrame:
+    """Every match of the patterns in ``text``: keys, ``kind``, ``match``, ``start`` and ``end``.
 
     The text is split at its matches; running sums over the lengths of pieces and matches give positions.
     """
@@ -62,85 +59,71 @@ def _located(rows: DataFrame, keys: list[str], patterns: dict[str, str], context
     def matches(kind: str, pattern: str) -> Column:
         found = F.regexp_extract_all("text", F.lit(pattern), 0)
         gaps = F.split("text", pattern, -1)
-        pairs = F.transform(
-            found,
-            lambda m, i: F.struct(
-                m.alias("match"),
-                F.length(gaps[i]).alias("gap"),
-                F.right(gaps[i], F.lit(context)).alias("before"),
-                F.left(gaps[i + 1], F.lit(context)).alias("after"),
-            ),
-        )
+        # A transform that indexes the gaps would split the text again for every match.
+        pairs = F.zip_with(found, gaps, lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap")))
         return F.struct(F.lit(kind).alias("kind"), pairs.alias("pairs"))
 
     each = rows.select(*keys, F.explode(F.array(*[matches(*p) for p in patterns.items()])).alias("of"))
     each = each.select(*keys, "of.kind", F.posexplode("of.pairs").alias("nth", "m"))
-    each = each.select(*keys, "kind", "nth", "m.*").dropDuplicates([*keys, "kind", "nth"])
+    each = each.select(*keys, "kind", "nth", "m.*").filter("match IS NOT NULL").dropDuplicates([*keys, "kind", "nth"])
     upto = Window.partitionBy(*keys, "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("match")).over(upto)
-    return each.select(
-        *keys, "kind", "match", (end - F.length("match")).alias("start"), end.alias("end"), "before", "after"
-    )
+    return each.select(*keys, "kind", "match", (end - F.length("match")).alias("start"), end.alias("end"))
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Protected entities of every text, with up to ``CONTEXT_CHARS`` characters on either side."""
+    """Protected entities of every text."""
     text = F.col("text")
     hit = (text.contains("@") & text.rlike(PATTERNS["email"])) | (text.contains("+") & text.rlike(PATTERNS["phone"]))
     hit = hit | text.rlike(r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]") | text.rlike(r"[0-9](?:[\x20-]?[0-9]){12}")
-    found = _located(docs.filter(hit), ["doc_id", "version"], PATTERNS, CONTEXT_CHARS)
+    found = _located(docs.filter(hit), ["doc_id", "version"], PATTERNS)
     return found.filter(_valid(F.col("kind"), F.col("match")))
 
 
-def revealing_terms(
-    docs: DataFrame,
-    entities: DataFrame,
-    max_disclosure: float = MAX_DISCLOSURE,
-    min_contexts: int = MIN_CONTEXTS,
-) -> DataFrame:
-    """Spans of words that give away the entity they stand beside, as kind ``term``.
+def revealing_terms(docs: DataFrame, entities: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
+    """Spans of words that give away an entity of the same text, as kind ``term``.
 
-    Document counts are taken over the whole corpus. A copy of a document adds no new context.
+    Texts are counted over the whole corpus, copies once. With ``both`` texts that hold word and entity, the
+    disclosure reaches the threshold when ``both / n_term >= (n_entity / total) ** (1 - max_disclosure)``.
+    Words that are part of an entity go with it and are not listed.
     """
-    keys = ["doc_id", "version", "entity", "at"]
-    sides = F.array(
-        F.struct(F.col("before").alias("text"), (F.col("start") - F.length("before")).alias("at")),
-        F.struct(F.col("after").alias("text"), F.col("end").alias("at")),
-    )
-    context = entities.select(
-        "doc_id", "version", F.col("match").alias("entity"), F.explode(sides).alias("side")
-    ).select("doc_id", "version", "entity", "side.*")
-    near = _located(context.filter("text != ''"), [*keys, "text"], {"term": _WORD})
-    near = stored(
-        near.select(
-            "doc_id",
-            "version",
-            "entity",
-            F.lower("match").alias("term"),
-            F.xxhash64("text").alias("context"),
-            (F.col("at") + F.col("start")).alias("start"),
-            (F.col("at") + F.col("end")).alias("end"),
-        )
-    )
-    together = (
-        near.groupBy("entity", "term")
-        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("both"))
-        .filter(F.col("contexts") >= min_contexts)
-    )
-    together = stored(together)
+    total = float(docs.select("version").distinct().count())
+    held = entities.select("version", F.col("match").alias("entity")).distinct()
+    # Entities that stand in the same texts are given away by the same words, so one of them is enough.
+    alike = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor("version").alias("where"))
+    alike = alike.filter(F.col("n_entity") < total)
+    held = stored(held.join(alike, "entity").select("version", "n_entity", "where").distinct())
+
+    def most_texts(n_entity: Column) -> Column:
+        """A word in more texts than this cannot reach the threshold, as ``both`` is ``n_entity`` at most."""
+        return F.pow(F.lit(total), 1 - max_disclosure) * F.pow(n_entity, F.lit(max_disclosure)) + 0.001
+
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    asked = together.select("term").distinct()
-    with_term = (
-        docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term")).join(asked, "term")
-    )
-    with_entity = entities.groupBy(F.col("match").alias("entity")).agg(F.countDistinct("doc_id").alias("n_entity"))
-    total = F.lit(float(max(docs.count(), 2)))
-    disclosure = F.log(total * F.col("both") / (F.col("n_term") * F.col("n_entity"))) / F.log(total / F.col("n_entity"))
-    telling = together.join(with_term, "term").join(with_entity, "entity")
-    telling = telling.filter((F.col("n_entity") < total) & (disclosure >= max_disclosure)).select("entity", "term")
-    return near.join(telling, ["entity", "term"]).select(
-        "doc_id", "version", F.lit("term").alias("kind"), "start", "end"
-    ).distinct()
+    listed = docs.select("version", words.alias("terms")).dropDuplicates(["version"])
+    commonest = held.agg(F.max("n_entity")).first()[0] or 0
+    counts = listed.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    counts = counts.filter(F.col("n_term") <= most_texts(F.lit(commonest)))
+    beside = docs.join(held.select("version").distinct(), "version", "left_semi")
+    beside = beside.select("version", words.alias("terms")).dropDuplicates(["version"])
+    pairs = beside.select("version", F.explode("terms").alias("term")).join(counts, "term").join(held, "version")
+    pairs = stored(pairs.filter(F.col("n_term") <= most_texts(F.col("n_entity"))))
+    together = pairs.groupBy("n_entity", "where", "term", "n_term").agg(F.count(F.lit(1)).alias("both"))
+    least = F.pow(F.col("n_entity") / total, F.lit(1 - max_disclosure))
+    telling = together.filter(F.col("both") / F.col("n_term") >= least).select("n_entity", "where", "term")
+    telling = stored(pairs.join(telling, ["n_entity", "where", "term"]).select("version", "term").distinct())
+
+    keys = ["doc_id", "version"]
+    asked = docs.join(telling.select("version").distinct(), "version", "left_semi")
+    found = _located(asked, keys, {"term": _WORD}).withColumn("term", F.lower("match"))
+    found = found.join(telling, ["version", "term"]).select(*keys, "kind", "start", "end")
+    ordered = Window.partitionBy(*keys).orderBy("start", "end")
+    entity = F.col("kind") != "term"
+    behind = F.max(F.when(entity, F.col("end"))).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    ahead = F.min(F.when(entity, F.col("start"))).over(ordered.rowsBetween(0, Window.unboundedFollowing))
+    apart = (F.coalesce("behind", "start") <= F.col("start")) & (F.coalesce("ahead", "end") >= F.col("end"))
+    spans = found.unionByName(entities.select(*keys, "kind", "start", "end"))
+    spans = spans.select("*", behind.alias("behind"), ahead.alias("ahead"))
+    return spans.filter((F.col("kind") == "term") & apart).select(*keys, "kind", "start", "end")
 
 
 def _masked(text: Column, spans: Column) -> Column:
