@@ -1,8 +1,8 @@
 """URL filtering with listed rules and mined association rules.
 
 Listed rules name a host and a path prefix. Where none fits, rules mined from labelled pages decide:
-FP-growth finds combinations of URL words that go with unwanted pages, support and confidence prune
-them, and an inverted index (each rule under its rarest word) matches them to the pages.
+FP-growth finds combinations of URL words that go with unwanted pages, support, confidence and the lift
+over the share of unwanted pages prune them, and an inverted index (each rule under its rarest word) matches them to the pages.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ LISTED_RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
-MIN_SUPPORT = 0.002
+#: Unwanted pages that a rule needs. A number, not a share: chance does not depend on the table's size.
+MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
+#: Standard deviations by which a rule's confidence must exceed the share of unwanted pages.
+MIN_DEVIATIONS = 5
 #: Stands for an unwanted page among the words; no word has a blank.
 _UNWANTED = "unwanted page"
 
@@ -50,15 +53,23 @@ def url_words(url: Column) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Word combinations of ``url`` that mark ``unwanted`` pages: ``words``, ``confidence`` and ``support``."""
     words = F.when(F.col("unwanted"), F.array_append("words", F.lit(_UNWANTED))).otherwise(F.col("words"))
     baskets = stored(labelled.select(url_words(F.col("url")).alias("words"), "unwanted").select(words.alias("items")))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.filter(F.array_contains("consequent", _UNWANTED)).select(
-        F.col("antecedent").alias("words"), "confidence", "support"
-    )
+    size = baskets.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.array_contains("items", _UNWANTED)).alias("unwanted")).first()
+    rows = max(size["n"], 1)
+    base = size["unwanted"] / rows
+    # Half a page less, so that rounding does not ask for one more.
+    share = (min_pages - 0.5) / rows
+    model = FPGrowth(itemsCol="items", minSupport=min(share, 1.0), minConfidence=min_confidence).fit(baskets)
+    pages = F.col("support") * rows / F.col("confidence")
+    deviations = (F.col("confidence") - base) * F.sqrt(pages)
+    significant = (F.col("confidence") > base) & (deviations >= MIN_DEVIATIONS * (base * (1 - base)) ** 0.5)
+    return model.associationRules.filter(
+        F.array_contains("consequent", _UNWANTED) & (F.col("support") >= share) & significant
+    ).select(F.col("antecedent").alias("words"), "confidence", "support")
 
 
 def matching_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -275,12 +275,22 @@ def test_urls(spark):
         (None, None, "allow"),
     ]
     pages = spark.createDataFrame([(i, u[0]) for i, u in enumerate(urls)], "page_id long, url string")
-    labelled = [(f"http://s{i}.test/casino/win", True) for i in range(9)] + [(f"http://s{i}.test/casino", False) for i in range(9)]
-    mined = url_filter.mine_rules(spark.createDataFrame(labelled, "url string, unwanted boolean"), 0.1, 0.9)
+    labelled = [(f"http://s{i}.test/casino/win", True) for i in range(30)] + [(f"http://s{i}.test/casino", False) for i in range(30)]
+    mined = url_filter.mine_rules(spark.createDataFrame(labelled, "url string, unwanted boolean"), 20, 0.9)
     got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, mined).collect()}
     assert got == {i: u[1:] for i, u in enumerate(urls)}
 
 
+def test_url_rules_do_not_depend_on_the_table_size(spark):
+    schema, names = "url string, unwanted boolean", [a + b for a in WORDS[:10] for b in WORDS[:10]]
+    few = [(f"http://{name}.test/", i % 4 == 0) for i, name in enumerate(names)]
+    assert url_filter.mine_rules(spark.createDataFrame(few, schema)).count() == 0
+    many = [(f"http://{names[i % 100]}.test/", i % 7 == 0) for i in range(20_000)]
+    many += [("http://casino.test/", True)] * 25
+    found = url_filter.mine_rules(spark.createDataFrame(many, schema)).collect()
+    assert ["casino"] in [r["words"] for r in found] and all("casino" in r["words"] for r in found)
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
