@@ -21,8 +21,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognised: null, empty and letterless texts."""
-    found = language_id.predict(docs, language_id.train(docs))
+    """Drops documents in which no language can be recognised: null, empty and letterless texts.
+
+    Without any labelled document no language can be learned; every text with a letter stays then.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(docs, model)
     return _without(docs, found.filter(F.col("lang_pred") == language_id.UNDETERMINED))
 
 
