@@ -2,6 +2,8 @@
 
 Documents without any recognisable language go first, then exact copies, near copies and documents that
 hold benchmark items; what is left is packed. Each stage works on all that the one before it kept.
+The first stage numbers the rows, and the later ones drop rows by that number: a ``doc_id`` may be missing
+or stand for several rows.
 """
 
 from __future__ import annotations
@@ -15,9 +17,23 @@ from churnwise.llm import decontamination, exact_dedup, language_id, packing, si
 from churnwise.llm.common import read, stored
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``row_id``, unique and in the order of ``doc_id``. Written once, so that it never changes."""
+    keys = ["doc_id", "row_id"]
+    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
+    ordered = docs.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with their row number as ``doc_id``."""
+    return docs.withColumn("doc_id", F.col("row_id"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not rejected. The ids are written first, so that Spark knows their size."""
-    return docs.join(stored(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    """The rows whose number is not rejected. The numbers are written first, so that Spark knows their size."""
+    rows = stored(rejected.select(F.col("doc_id").alias("row_id")).distinct())
+    return docs.join(rows, "row_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,26 +41,27 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     Without any labelled document no language can be learned; every text with a letter stays then.
     """
+    docs = _numbered(docs)
     model = language_id.train(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict(docs, model)
+    found = language_id.predict(_by_row(docs), model)
     return _without(docs, found.filter(F.col("lang_pred") == language_id.UNDETERMINED))
 
 
 def unique_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the largest id of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).filter(~F.col("kept")))
+    return _without(docs, exact_dedup.exact_duplicates(_by_row(docs)).filter(~F.col("kept")))
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, simhash.near_duplicates(docs).filter("doc_id != component_id"))
+    return _without(docs, simhash.near_duplicates(_by_row(docs)).filter("doc_id != component_id"))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item, whole or with few edits."""
-    return _without(docs, decontamination.contaminated(docs, read(spark, data_dir, "benchmark")))
+    return _without(docs, decontamination.contaminated(_by_row(docs), read(spark, data_dir, "benchmark")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

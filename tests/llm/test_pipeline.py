@@ -12,3 +12,13 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4]
+
+
+def test_one_row_of_each_text_stays(spark):
+    """A row delivered twice, an id with two texts, and rows without an id."""
+    rows = [(1, "twice"), (1, "twice"), (2, "clean"), (2, "copied"), (3, "copied"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.unique_texts(spark, corpus_pipeline.known_language(spark, docs, ""), "")
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == [
+        ("clean", 2), ("copied", 3), ("no id", None), ("twice", 1)
+    ]
