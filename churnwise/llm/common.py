@@ -23,13 +23,28 @@ def stored(df: DataFrame) -> DataFrame:
     Cuts the lineage, so that later jobs neither repeat the work nor depend on the executors that
     did it. The files go when the application ends.
     """
+    return stored_with_path(df)[0]
+
+
+def stored_with_path(df: DataFrame) -> tuple[DataFrame, str]:
+    """As :func:`stored`, with the table's path, by which :func:`discard` can remove it early."""
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)
+    target, files = _target(spark, path)
+    files.deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes a table that :func:`stored_with_path` wrote and nothing reads any more."""
+    target, files = _target(spark, path)
+    files.delete(target, True)
+
+
+def _target(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def whole_text(column: str = "text") -> Column:
