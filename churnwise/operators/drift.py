@@ -177,7 +177,7 @@ def category_tests(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
 def numeric_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """``column_name, ks_statistic, wasserstein`` for each numeric column."""
     cols = compared_columns(baseline, current, columns)
-    counts = value_counts(baseline, current, cols)
+    counts = materialize(value_counts(baseline, current, cols))  # every statistic reads them
     kinds = column_kinds(counts, baseline, cols)
     return numeric_statistics(counts, [c for c in cols if kinds[c]]).select("column_name", "ks_statistic", "wasserstein")
 
@@ -185,7 +185,7 @@ def numeric_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str
 def categorical_drift(baseline: DataFrame, current: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """``column_name, categories, js_distance`` for each categorical column."""
     cols = compared_columns(baseline, current, columns)
-    counts = value_counts(baseline, current, cols)
+    counts = materialize(value_counts(baseline, current, cols))  # every statistic reads them
     kinds = column_kinds(counts, baseline, cols)
     return categorical_statistics(counts, [c for c in cols if not kinds[c]]).select(
         "column_name", "categories", "js_distance"

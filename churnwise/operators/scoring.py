@@ -65,19 +65,23 @@ def json_fields(text: Column) -> Column:
     """A JSON object's members as a map of raw texts; NULL when ``text`` is not one strict JSON object.
 
     Single quotes, unquoted names, NaN and text after the closing brace are rejected. The parser stops
-    after one value, so the text is also parsed inside a list and inside an object: text that goes on
-    after its own value breaks one of the two.
+    after one value, so the text is parsed inside a list, which text after its own value breaks or
+    lengthens. Only text that may close that list itself is parsed a second time, inside an object.
     """
     whole = text.rlike(r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$")
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
     nested = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", _JSON_OPTIONS)
-    return F.when(whole & (F.size(listed) == 1) & (F.size(nested) == 1), F.get(listed, 0))
+    single = ~text.rlike(r"\}[ \t\n\r]*\]") | (F.size(nested) == 1)
+    # The list stands in an array so that it is parsed once and named twice.
+    only = F.transform(F.array(listed), lambda x: F.when(F.size(x) == 1, F.get(x, 0)))
+    return F.when(whole & single, F.get(only, 0))
 
 
-def json_kind(text: Column, name: str) -> Column:
-    """The JSON type of a member, such as ``STRING`` or ``OBJECT<...>``; NULL when absent or null."""
+def json_kind(text: Column, name: str, raw: Column) -> Column:
+    """The JSON type of member ``name``, such as ``STRING`` or ``OBJECT<...>``, if its text ``raw`` reads like an
+    object, a list or a truth value; NULL for other members, whose text tells what they are."""
     member = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
-    return F.schema_of_variant(member)
+    return F.when(raw.rlike(r"^([\[{]|true$|false$)"), F.schema_of_variant(member))
 
 
 def typed_value(raw: Column, dtype: str) -> Column:
@@ -104,8 +108,12 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     obsolete fields are ignored; rejected rows carry NULL fields. Redelivered
     copies of a message (same id) count once.
     """
-    unique = requests.dropDuplicates(["request_id"])
-    parsed = unique.select("request_id", "received_at", "body", json_fields(F.col("body")).alias("_m"))
+    return typed_requests(requests.dropDuplicates(["request_id"]))
+
+
+def typed_requests(requests: DataFrame) -> DataFrame:
+    """As :func:`validate_requests`, for messages of which each stands there once."""
+    parsed = requests.select("request_id", "received_at", "body", json_fields(F.col("body")).alias("_m"))
     missing = F.lit(False)
     bad = F.lit(False)
     values = {}
@@ -117,7 +125,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
             missing = missing | ~present
         bad = bad | (present & typed.isNull())
         if dtype == "string":  # a number may stand for its text, an object, list or boolean may not
-            bad = bad | F.coalesce(json_kind(F.col("body"), name).rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False))
+            bad = bad | F.coalesce(json_kind(F.col("body"), name, raw).rlike("^(OBJECT|ARRAY|BOOLEAN)"), F.lit(False))
         values[name] = F.when(present, typed).otherwise(F.lit(default).cast(dtype) if default is not None else F.lit(None).cast(dtype))
     reason = (
         F.when(F.col("_m").isNull(), "malformed").when(missing, "missing_field").when(bad, "bad_value")

@@ -85,8 +85,12 @@ def validation_failures(df: DataFrame, rules=MASTER_RULES) -> DataFrame:
 
 
 def require_valid(df: DataFrame, rules=MASTER_RULES) -> None:
-    """Stop the pipeline when any rule fails; the error names the failing checks."""
-    failures = validation_failures(df, rules)
+    """Stop the pipeline when any rule fails in any row; the error names the failing checks.
+
+    The label of users without one (-1) may fail: they are not trained on.
+    """
+    unlabelled = (F.col("column_name") == "is_churn") & (F.col("check_name") == "in_set") & F.col("value").eqNullSafe("-1")
+    failures = validation_failures(df, rules).where(~unlabelled)
     summary = failures.groupBy("column_name", "check_name").count().collect()
     if summary:
         detail = ", ".join(f"{r['column_name']}:{r['check_name']}={r['count']}" for r in summary)

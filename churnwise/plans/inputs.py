@@ -33,6 +33,12 @@ def master(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) ->
     )
 
 
+def master_types(spark: SparkSession) -> DataFrame:
+    """An empty master table with the columns and types that sound raw tables give it."""
+    tables = {name: spark.createDataFrame([], RAW_SCHEMAS[name]) for name in ("churn_labels", "members", "payments", "user_logs")}
+    return master_table(label_spine(tables.pop("churn_labels")), *tables.values(), SNAPSHOT_DATE)
+
+
 def payment_master(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
     """The master table without listening history, for jobs that use members and payments only.
 

@@ -11,19 +11,22 @@ from churnwise.operators import monitoring, quarantine
 from churnwise.operators.validation import MASTER_RULES
 from churnwise.plans.drift import traffic_log_parse
 from churnwise.plans.features import _date, _digest
-from churnwise.plans.inputs import gold, master, spine
+from churnwise.plans.inputs import gold, master_types, spine
 from churnwise.session import output_root
 from churnwise.sources.tables import RAW_SCHEMAS, RAW_TABLES, column_types, read_table, table_path, write_table
 
 
 def check_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Required against found type of every column of the raw tables and the master table."""
+    """Required against found type of every column of the raw tables and the master table.
+
+    The master table's types are those it gets from sound raw tables, so that a broken one is reported too.
+    """
     checks = []
     for name in RAW_TABLES:
         expected = {f.name: f.dataType.simpleString() for f in RAW_SCHEMAS[name].fields}
         checks += [(name, *c) for c in column_types(spark.read.parquet(table_path(data_dir, name)), expected)]
     required = {rule.column: rule.dtype for rule in MASTER_RULES}
-    checks += [("master", *c) for c in column_types(master(spark, data_dir), required)]
+    checks += [("master", *c) for c in column_types(master_types(spark), required)]
     found = spark.createDataFrame(checks, "table_name string, column_name string, expected_type string, found_type string")
     return found.withColumn("valid", F.col("expected_type").eqNullSafe(F.col("found_type")))
 

@@ -8,14 +8,14 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.plans.drift import drift_baseline
-from churnwise.plans.models import churn_model, model_path
+from churnwise.plans.models import churn_model
 from churnwise.session import output_root
 from churnwise.streaming.drift_monitor import run_drift_monitor
 from churnwise.streaming.log_ingest import ingest_user_logs
 from churnwise.streaming.scoring import run_scoring_stream
 
 
-STREAM_LAYOUT = 2
+STREAM_LAYOUT = 3
 """Version of the stream output layout."""
 
 
@@ -37,11 +37,11 @@ def user_logs_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score scoring requests as they arrive, logging each; returns every request scored so far.
 
-    Progress and results are kept per model, so a retrained model starts its own stream output.
+    Progress and results are kept per fitted model (every fit saves an id of its own), so a retrained model
+    scores all requests anew.
     """
-    model_key = posixpath.basename(model_path(spark, data_dir))
-    out = stream_dir(spark, data_dir, posixpath.join("scoring", model_key))
-    return run_scoring_stream(spark, data_dir, churn_model(spark, data_dir), out)
+    model = churn_model(spark, data_dir)
+    return run_scoring_stream(spark, data_dir, model, stream_dir(spark, data_dir, posixpath.join("scoring", model.uid)))
 
 
 def drift_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,18 @@ def parse_traffic_log(log: DataFrame, line_col: str = "line") -> DataFrame:
     Field values that are JSON null or not convertible become NULL.
     """
     top = json_fields(F.col(line_col))
-    staged = log.select("line_no", top.alias("_m"), json_kind(F.col(line_col), "input").alias("_kind")).select(
-        "line_no", "_m", "_kind", json_fields(F.element_at(F.col("_m"), F.lit("input"))).alias("_in")
+    own = F.element_at(F.col("_m"), F.lit("input"))
+    # An object follows the only "input" without a quote; in other lines it may be text that spells an object.
+    line = F.col(line_col)
+    plain = line.rlike(r'"input"[ \t\n\r]*:[ \t\n\r]*\{') & ~line.rlike(r'(?s)"input".*"input"')
+    spelled = ~plain & F.coalesce(json_kind(line, "input", own) == "STRING", F.lit(False))
+    staged = log.select("line_no", line_col, top.alias("_m")).select(
+        "line_no", "_m", json_fields(own).alias("_in"), spelled.alias("_spelled")
     )
     usable = staged.where(
         F.col("_m").isNotNull()
         & F.col("_in").isNotNull()
-        & F.coalesce(F.col("_kind") != "STRING", F.lit(True))  # text that spells an object is not one
+        & ~F.col("_spelled")
         & F.map_contains_key(F.col("_m"), F.lit("prediction_prob"))
     )
     fields = [

@@ -8,36 +8,41 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators.scoring import REQUEST_FIELDS, request_model_inputs, score, validate_requests
+from churnwise.operators.scoring import REQUEST_FIELDS, request_model_inputs, score, typed_requests
 from churnwise.sources.traffic import traffic_log_lines
-from churnwise.streaming.sources import is_directory, stream_table
+from churnwise.streaming.sources import stream_table
+
+REMEMBERED = "30 days"
+"""How long after its arrival a request id is remembered, so that a redelivery is recognised."""
+
+
+def first_deliveries(requests: DataFrame, remembered: str = REMEMBERED) -> DataFrame:
+    """The stream without redelivered requests.
+
+    The ids seen are keyed state, which leaves after ``remembered``. Time is that of the batch a request
+    arrives in, not the time it was sent, so that a request is never too late to be scored.
+    """
+    return (
+        requests.withColumn("_arrived_at", F.current_timestamp())
+        .withWatermark("_arrived_at", remembered)
+        .dropDuplicatesWithinWatermark(["request_id"])
+        .drop("_arrived_at")
+    )
 
 
 def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: PipelineModel, out_dir: str) -> None:
-    """Score one micro-batch and write its results and log lines under ``batch_id``.
+    """Score one micro-batch of first deliveries and write its results and log lines under ``batch_id``.
 
-    Requests already scored by an earlier batch (redeliveries) are removed with an
-    anti-join against the stored results; rewriting a batch's own folder makes a
-    replayed batch idempotent.
+    Rewriting a batch's own folders makes a replayed batch idempotent. The log lines come from the stored
+    results, so that the batch is computed once.
     """
-    results_dir = posixpath.join(out_dir, "results")
-    valid = validate_requests(batch)
-    if is_directory(spark, results_dir):
-        done = spark.read.parquet(results_dir).where(F.col("batch_id") < batch_id).select("request_id")
-        valid = valid.join(done, "request_id", "left_anti")
     fields = [name for name, _, _ in REQUEST_FIELDS]
-    valid = valid.withColumn("_request", F.struct(*fields))
+    valid = typed_requests(batch).withColumn("_request", F.struct(*fields))
     scored = score(request_model_inputs(valid), model, keep=("request_id", "msno", "_request"))
-    scored = scored.persist()
-    try:
-        (
-            scored.select("request_id", "msno", "churn_probability", "prediction", "model_version")
-            .write.mode("overwrite")
-            .parquet(posixpath.join(results_dir, f"batch_id={batch_id}"))
-        )
-        traffic_log_lines(scored).write.mode("overwrite").json(posixpath.join(out_dir, "traffic_log", f"batch_id={batch_id}"))
-    finally:
-        scored.unpersist()
+    results = posixpath.join(out_dir, "results", f"batch_id={batch_id}")
+    scored.write.mode("overwrite").parquet(results)
+    stored = spark.read.schema(scored.schema).parquet(results)
+    traffic_log_lines(stored).write.mode("overwrite").json(posixpath.join(out_dir, "traffic_log", f"batch_id={batch_id}"))
 
 
 def run_scoring_stream(
@@ -49,7 +54,7 @@ def run_scoring_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream ``score_requests`` through validation and the model; returns all scored requests so far."""
-    requests = stream_table(spark, data_dir, "score_requests", max_files_per_trigger)
+    requests = first_deliveries(stream_table(spark, data_dir, "score_requests", max_files_per_trigger))
     writer = (
         requests.writeStream.option("checkpointLocation", posixpath.join(out_dir, "_checkpoint"))
         .foreachBatch(lambda batch, batch_id: score_batch(spark, batch, batch_id, model, out_dir))
@@ -64,6 +69,4 @@ def run_scoring_stream(
 def scored_requests(spark: SparkSession, out_dir: str) -> DataFrame:
     """All requests scored by the stream, one row per request id."""
     results = spark.read.parquet(posixpath.join(out_dir, "results"))
-    return results.dropDuplicates(["request_id"]).select(
-        "request_id", "msno", "churn_probability", "prediction", "model_version"
-    )
+    return results.select("request_id", "msno", "churn_probability", "prediction", "model_version")

@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from churnwise.plans import drift as D
 from churnwise.plans import models as M
+from churnwise.plans import streams as S
+from churnwise.operators.training import BoostingParams, fit_churn_model
 from churnwise.plans.drift import drift_baseline
 from churnwise.plans.models import churn_model
-from churnwise.streaming.drift_monitor import run_drift_monitor
+from churnwise.streaming.drift_monitor import covering_tables, merged_tables, run_drift_monitor, store_counts
 from churnwise.streaming.log_ingest import ingest_user_logs
 from churnwise.streaming.scoring import run_scoring_stream
 
@@ -70,10 +73,56 @@ def test_scoring_stream_equals_batch_across_batches(spark, data_root, tmp_path):
     assert parsed.count() == batch.count() and parsed.where("event_time IS NULL").count() == 0
 
 
+def test_redelivered_requests_are_scored_once_and_late_ones_too(spark, data_root, tmp_path):
+    src = folder(data_root, "sf0.01")
+    table = pq.read_table(os.path.join(src, "score_requests.parquet"))
+    staged, out = str(tmp_path / "data"), str(tmp_path / "scoring")
+    inbox = os.path.join(staged, "score_requests.parquet")
+    os.makedirs(inbox)
+    model = churn_model(spark, src)
+    newest_first = table.take(pc.sort_indices(table, [("received_at", "descending")]))
+    half = table.num_rows // 2
+    for n, part in enumerate((newest_first.slice(0, half), newest_first, newest_first.slice(half))):
+        pq.write_table(part, os.path.join(inbox, f"part-{n}.parquet"))
+        got = run_scoring_stream(spark, staged, model, out)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, M.score_requests_batch(spark, src).collect()))
+
+
+def test_retrained_model_scores_all_requests_anew(spark, data_root, monkeypatch):
+    src = folder(data_root, "sf0.001")
+    before = sorted(map(tuple, S.score_request_stream(spark, src).collect()))
+    other = fit_churn_model(M.training_rows(spark, src), BoostingParams(max_iter=2, min_instances_per_node=5))
+    monkeypatch.setattr(M, "_MODELS", {M.model_path(spark, src): other})
+    after = sorted(map(tuple, S.score_request_stream(spark, src).collect()))
+    assert after == sorted(map(tuple, M.score_requests_batch(spark, src).collect()))
+    assert after != before and [r[0] for r in after] == [r[0] for r in before]
+
+
 def test_drift_monitor_equals_report(spark, data_root, tmp_path):
     src = folder(data_root, "sf0.01")
     staged = str(tmp_path / "data")
-    split_copy(src, "traffic_log", staged, 3)
-    got = run_drift_monitor(spark, staged, drift_baseline(spark, src), str(tmp_path / "monitor"))
+    split_copy(src, "traffic_log", staged, 5)
+    got = run_drift_monitor(spark, staged, drift_baseline(spark, src), str(tmp_path / "monitor"), max_files_per_trigger=1)
     expected = D.drift_report(spark, src)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert len(os.listdir(tmp_path / "monitor" / "verdicts")) >= 5
+
+
+def test_stored_counts_are_read_by_few_tables():
+    for n in range(1, 300):
+        size = {m: m - (m & (m - 1)) for m in range(1, n + 1)}
+        spans = [range(m - size[m] + 1, m + 1) for m in covering_tables(n)]
+        assert sorted(b for span in spans for b in span) == list(range(1, n + 1))
+        own = sorted(b for m in merged_tables(n) for b in range(m - size[m] + 1, m + 1))
+        assert own + [n] == list(range(n - size[n] + 1, n + 1))
+        assert len(covering_tables(n)) <= n.bit_length() and len(merged_tables(n)) < n.bit_length()
+
+
+def test_replayed_batches_do_not_count_twice(spark, tmp_path):
+    out, schema = str(tmp_path / "counts"), "column_name string, num double, cat string, c long"
+    for n in range(1, 9):
+        batch = spark.createDataFrame([("bd", float(n % 3), str(n % 3), n)], schema)
+        for _ in range(1 + (n in (3, 4, 8))):
+            total = store_counts(spark, batch, n, out)
+        want = {str(k): sum(m for m in range(1, n + 1) if m % 3 == k) for k in range(3)}
+        assert {r["cat"]: r["c"] for r in total.collect()} == {k: c for k, c in want.items() if c}

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import drift, training
 from churnwise.operators.scoring import validate_requests
-from churnwise.operators.validation import validation_failures
-from churnwise.plans import models, reports, segments
+from churnwise.operators.validation import ValidationError, require_valid, validation_failures
+from churnwise.plans import models, quality, reports, segments
+from churnwise.plans.inputs import gold
+from churnwise.sources.tables import RAW_TABLES
 from churnwise.sources.traffic import parse_traffic_log
 from tests.conftest import folder
 
@@ -108,3 +110,25 @@ def test_wrong_column_type_is_reported(spark):
 
 def test_class_weight_can_be_chosen():
     assert training.BoostingParams(pos_weight=3.0).pos_weight == 3.0
+
+
+def test_broken_raw_table_is_reported_whole(spark, data_root, tmp_path):
+    src = folder(data_root, "sf0.001")
+    for name in RAW_TABLES:
+        table = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        if name == "members":
+            table = table.drop("city").withColumnRenamed("bd", " Bd ").withColumn("gender", F.lit(1))
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = quality.check_table_schemas(spark, str(tmp_path)).collect()
+    assert len(got) == 35
+    assert {(r.column_name, r.found_type) for r in got if not r.valid} == {("city", None), ("gender", "int")}
+
+
+def test_training_gate_covers_unlabelled_users(spark, data_root):
+    master = gold(spark, folder(data_root, "sf0.001")).limit(50)
+    unlabelled = master.withColumn("is_churn", F.lit(-1).cast("long"))
+    require_valid(unlabelled)
+    with pytest.raises(ValidationError, match="avg_plan_days:in_range=50"):
+        require_valid(unlabelled.withColumn("avg_plan_days", F.lit(999.0)))
+    with pytest.raises(ValidationError, match="is_churn:in_set"):
+        require_valid(master.withColumn("is_churn", F.lit(2).cast("long")))
