@@ -30,6 +30,20 @@ def ks_pvalue(d: float, n: int, m: int) -> float:
     return kolmogorov_sf(math.sqrt(en) * d)
 
 
+def ks_significant(d: float, n: int, m: int, level: float) -> bool:
+    """Whether :func:`ks_pvalue` lies below ``level``.
+
+    The exact distribution takes n times m steps; it is only worked out where the limiting one, with
+    Stephens' correction for the sample sizes, lies within a factor of four of the level.
+    """
+    if n * m > 100_000:
+        root = math.sqrt(n * m / (n + m))
+        near = kolmogorov_sf((root + 0.12 + 0.11 / root) * d)
+        if not level / 4 < near < level * 4:
+            return near < level
+    return ks_pvalue(d, n, m) < level
+
+
 def _ks_exact(d: float, n: int, m: int) -> float:
     if n > m:
         n, m = m, n

@@ -57,24 +57,29 @@ def compared_columns(baseline: DataFrame, current: DataFrame, columns: Sequence[
     return [c for c in columns if c in baseline.columns and c in shared]
 
 
-def value_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name, num, cat, b, c``: counts per distinct value on the baseline (b) and current (c) side.
+def long_values(df: DataFrame, baseline: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``column_name, num, cat`` and the columns ``keep`` for every value of ``columns`` that is not NULL.
 
-    Numbers are compared as doubles (``num``), with ``cat`` their text; text
-    columns have only ``cat``. NULLs are dropped per column and side. Counts are
-    reduced map-side before the shuffle.
+    Numbers (by the baseline's types) are compared as doubles (``num``), with ``cat`` their text; text
+    columns have only ``cat``.
     """
     numeric = {f.name for f in baseline.schema.fields if isinstance(f.dataType, NumericType)}
+    items = []
+    for c in columns:
+        num = F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")
+        cat = num.cast("string") if c in numeric else F.col(c).cast("string")
+        items.append(F.struct(F.lit(c).alias("column_name"), num.alias("num"), cat.alias("cat")))
+    return df.select(*keep, F.inline(F.array(*items))).where(F.col("cat").isNotNull())
 
-    def long_form(df: DataFrame, side: int) -> DataFrame:
-        items = []
-        for c in columns:
-            num = F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")
-            cat = num.cast("string") if c in numeric else F.col(c).cast("string")
-            items.append(F.struct(F.lit(c).alias("column_name"), num.alias("num"), cat.alias("cat")))
-        return df.select(F.inline(F.array(*items))).where(F.col("cat").isNotNull()).withColumn("side", F.lit(side))
 
-    both = long_form(baseline, 0).unionByName(long_form(current, 1))
+def value_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, num, cat, b, c``: counts per distinct value on the baseline (b) and current (c) side.
+
+    NULLs are dropped per column and side. Counts are reduced map-side before the shuffle.
+    """
+    both = long_values(baseline, baseline, columns).withColumn("side", F.lit(0)).unionByName(
+        long_values(current, baseline, columns).withColumn("side", F.lit(1))
+    )
     return both.groupBy("column_name", "num", "cat").agg(
         F.count_if(F.col("side") == 0).alias("b"), F.count_if(F.col("side") == 1).alias("c")
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import drift, reports
+from churnwise.operators.drift_history import hourly_verdicts
 from churnwise.plans.inputs import gold
 from churnwise.sources.tables import read_table
 from churnwise.sources.traffic import parse_traffic_log
 
-__all__ = ["drift_baseline", "traffic_log_parse", "numeric_drift", "categorical_drift", "drift_report", "parse_traffic_log"]
+__all__ = ["drift_baseline", "traffic_log_parse", "numeric_drift", "categorical_drift", "drift_report", "drift_history", "parse_traffic_log"]
 
 
 def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,11 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_report(drift_baseline(spark, data_dir), traffic_log_parse(spark, data_dir))
 
 
+def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift verdict of every hourly check of the growing log, to see when live traffic began to drift."""
+    return hourly_verdicts(drift_baseline(spark, data_dir), traffic_log_parse(spark, data_dir))
+
+
 def daily_scoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily request volume, mean churn probability and churn-prediction share of live traffic."""
     return reports.daily_scoring_summary(traffic_log_parse(spark, data_dir))
