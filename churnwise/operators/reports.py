@@ -2,7 +2,8 @@
 
 Every report is a grouped aggregate over the labelled population, so it runs as
 one partial/final aggregation. Population-wide scalars (a median, a range) are
-one-row scalar subqueries that Spark evaluates once and broadcasts.
+one-row scalar subqueries that Spark evaluates once and broadcasts. One that is
+used several times becomes a column first, so that its plan occurs only once.
 """
 
 from __future__ import annotations
@@ -102,14 +103,13 @@ def churn_by_promo_band(master: DataFrame) -> DataFrame:
 
 
 def _equal_width_bins(df: DataFrame, value: str, k: int) -> DataFrame:
-    stats = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-    lo, hi = equal_width_edges(stats.select("lo").scalar(), stats.select("hi").scalar(), k)
-    width = (hi - lo) / F.lit(k)
-    v = F.col(value)
+    range_ = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    lo, hi = equal_width_edges(F.col("_range.lo"), F.col("_range.hi"), k)
+    edges = df.withColumn("_range", range_).select(*df.columns, lo.alias("_lo"), ((hi - lo) / F.lit(k)).alias("_w"))
     bin_no = F.lit(1)
     for i in range(1, k):
-        bin_no = bin_no + F.when(v > lo + width * F.lit(i), 1).otherwise(0)
-    return df.withColumn("bin", bin_no.cast("int")).withColumn("_lo", lo).withColumn("_w", width)
+        bin_no = bin_no + F.when(F.col(value) > F.col("_lo") + F.col("_w") * F.lit(i), 1).otherwise(0)
+    return edges.withColumn("bin", bin_no.cast("int"))
 
 
 def promo_width_bins(master: DataFrame, k: int = 5) -> DataFrame:
@@ -135,10 +135,8 @@ def churn_above_median_promo(master: DataFrame) -> DataFrame:
     """
     pop = labelled(master)
     median = pop.select(F.median(F.col("promo_transaction_count").cast("double"))).scalar()
-    df = pop.select(
-        (F.col("promo_transaction_count") > median).alias("above_median"),
-        median.alias("median_promo"),
-        "is_churn",
+    df = pop.select("promo_transaction_count", "is_churn", median.alias("median_promo")).select(
+        (F.col("promo_transaction_count") > F.col("median_promo")).alias("above_median"), "median_promo", "is_churn"
     )
     return churn_by(df, "above_median", "median_promo")
 
@@ -174,13 +172,14 @@ def churn_by_recency_quintile(master: DataFrame, q: int = 5) -> DataFrame:
     edges = pop.select(
         F.array_distinct(F.percentile(F.col("days_since_last_transaction").cast("double"), probs))
     ).scalar()
-    v = F.col("days_since_last_transaction").cast("double")
+    pop = pop.select("days_since_last_transaction", "is_churn", edges.alias("_edges"))
+    edges, v = F.col("_edges"), F.col("days_since_last_transaction").cast("double")
     n_edges = F.size(edges)
     bin_no = F.lit(1)
     for j in range(2, q + 1):  # inner edges sit at 1-based positions 2 .. size-1
         below = (F.lit(j) < n_edges) & (F.try_element_at(edges, F.lit(j)) < v)
         bin_no = bin_no + F.when(below, 1).otherwise(0)
-    binned = pop.where(n_edges >= 2).select(bin_no.cast("int").alias("bin"), "is_churn")
+    binned = pop.where(n_edges >= 2).select(bin_no.cast("int").alias("bin"), "_edges", "is_churn")
     binned = binned.select(
         "bin",
         F.element_at(edges, F.col("bin")).alias("bin_low"),
@@ -198,16 +197,17 @@ def recency_histogram_by_label(master: DataFrame, bins: int = 60) -> DataFrame:
     pop = labelled(master).select(
         F.col("days_since_last_transaction").cast("double").alias("v"), "is_churn"
     )
-    stats = pop.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    range_ = pop.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    pop = pop.withColumn("_range", range_)
+    lo, hi = F.col("_range.lo"), F.col("_range.hi")
     w = (hi - lo) / F.lit(bins)
     v = F.col("v")
     guess = F.floor((v - lo) / w).cast("int") + 1
     guess = F.when(v < lo + w * (guess - 1), guess - 1).when(v >= lo + w * guess, guess + 1).otherwise(guess)
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(guess, F.lit(1)), F.lit(bins))).cast("int")
-    binned = pop.select(b.alias("bin"), "is_churn")
+    binned = pop.select(b.alias("bin"), "_range", "is_churn")
     return (
-        binned.groupBy("bin", "is_churn")
+        binned.groupBy("bin", "is_churn", "_range")
         .agg(F.count(F.lit(1)).alias("users"))
         .select(
             "bin",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.ordering import global_rank, quantile_bin
 from churnwise.operators.reports import order_profile, segment_churn
+from churnwise.session import materialize
 
 RFM_METRICS = (
     ("r", "days_since_last_transaction"),
@@ -39,7 +40,7 @@ FALLBACK_SEGMENT = "Others"
 def rfm_scores(master: DataFrame, q: int = 5) -> DataFrame:
     """Per user of ``master``: key, label, the three metrics, ``r_score, f_score, m_score`` and ``rfm_vector``."""
     metrics = [c for _, c in RFM_METRICS]
-    base = master.select("msno", "is_churn", *metrics)
+    base = materialize(master.select("msno", "is_churn", *metrics))  # counted, ranked and joined below
     active = base.where(F.col("total_transactions") > 0)
     n = active.select(F.count(F.lit(1))).scalar()
     long_form = active.select(
@@ -54,7 +55,7 @@ def rfm_scores(master: DataFrame, q: int = 5) -> DataFrame:
         ),
     )
     ranked = global_rank(long_form, ["value", "msno"], groups=["metric"])
-    binned = ranked.select("msno", "metric", quantile_bin(F.col("rank"), n, q).alias("bin"))
+    binned = ranked.withColumn("_n", n).select("msno", "metric", quantile_bin(F.col("rank"), F.col("_n"), q).alias("bin"))
     wide = binned.groupBy("msno").agg(
         *[F.max(F.when(F.col("metric") == metric, F.col("bin"))).alias(f"_{metric}") for metric, _ in RFM_METRICS]
     )
