@@ -263,11 +263,16 @@ def master_table(
     does not use are pruned, and a left join whose columns are all unused is
     removed by Catalyst, since each joined side is unique on ``msno``.
     """
+    return joined_features(spine, members, transaction_aggregates(payments, cutoff), log_aggregates(user_logs, cutoff), cutoff)
+
+
+def joined_features(spine: DataFrame, members: DataFrame, paid: DataFrame, listened: DataFrame, cutoff: date) -> DataFrame:
+    """The master table from the per-user aggregates of payments (``paid``) and logs (``listened``)."""
     joined = (
         spine.select("msno", "is_churn")
         .join(first_member_rows(members), "msno", "left")
-        .join(transaction_aggregates(payments, cutoff), "msno", "left")
-        .join(log_aggregates(user_logs, cutoff), "msno", "left")
+        .join(paid, "msno", "left")
+        .join(listened, "msno", "left")
     )
     base = joined.selectExpr(
         "msno", "is_churn", *_member_sql(cutoff), *_transaction_base_sql(), *_listening_base_sql()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def real_date(c: str) -> Column:
     return F.when(F.col(c) != FILLER_DATE, parse_yyyymmdd(c))
 
 
+def following_month(snapshot: date) -> tuple[date, date]:
+    """First and last day of the month after a month's last day."""
+    first = snapshot + timedelta(days=1)
+    return first, (first + timedelta(days=31)).replace(day=1) - timedelta(days=1)
+
+
 def membership_periods(payments: DataFrame, data_end: date = DATA_END) -> DataFrame:
     """One row per user and unbroken membership: ``membership_no``, first and last day, payments and churn.
 

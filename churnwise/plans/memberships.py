@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from churnwise import SNAPSHOT_DATE
 from churnwise.operators import memberships as ops
 from churnwise.operators import training as tr
-from churnwise.operators.features import master_table
 from churnwise.operators.scoring import score
 from churnwise.operators.spine import NO_LABEL
 from churnwise.plans.features import _date, _digest
 from churnwise.plans.models import churn_model, training_rows
+from churnwise.plans.monthly import features_as_of
 from churnwise.session import materialize, output_root
 from churnwise.sources.tables import read_table, write_table
 
@@ -55,19 +55,13 @@ def derive_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(labels, _month_path(spark, data_dir, "labels", LABEL_MONTH[1], "churn_labels.parquet"))
 
 
-def _features_as_of(spark: SparkSession, data_dir: str, users: DataFrame, snapshot: date) -> DataFrame:
-    """The master table of ``users`` (``msno, is_churn``) as it stood on ``snapshot``."""
-    tables = (read_table(spark, data_dir, name) for name in ("members", "payments", "user_logs"))
-    return master_table(users, *tables, snapshot)
-
-
 def score_next_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the members who expire next month with the saved model; a rerun replaces the month's scores."""
     snapshot, first, last = SCORING_MONTH
     model = churn_model(spark, data_dir)
     expiring = materialize(ops.expiring_members(read_table(spark, data_dir, "payments"), snapshot, first, last))
     users = expiring.select("msno", F.lit(NO_LABEL).cast("long").alias("is_churn"))
-    scored = score(materialize(_features_as_of(spark, data_dir, users, snapshot)), model).drop("_p_raw")
+    scored = score(materialize(features_as_of(spark, data_dir, users, snapshot)), model).drop("_p_raw")
     result = expiring.join(scored, "msno")
     return _written(result, _month_path(spark, data_dir, "scores", first, "scored_members"))
 
@@ -78,7 +72,7 @@ def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Each side sees only what was known on its own snapshot date. The test users' probabilities are written.
     """
     labels = derive_churn_labels(spark, data_dir).select("msno", "is_churn")
-    train = materialize(_features_as_of(spark, data_dir, labels, LABEL_MONTH[0]))
+    train = materialize(features_as_of(spark, data_dir, labels, LABEL_MONTH[0]))
     test = training_rows(spark, data_dir)
     scored = tr.churn_probability(tr.fit_churn_model(train).transform(test))
     path = _month_path(spark, data_dir, "backtests", SNAPSHOT_DATE, "test_scores")
