@@ -1,9 +1,10 @@
 """Benchmark decontamination by the q-gram lemma.
 
-A passage within ``k`` edits of an item of ``m`` characters shares at least ``m - q + 1 - k * q`` of the
-item's q-grams with it, all within a narrow band of diagonals (position in the document less position
-in the item). Shared q-grams are counted in overlapping bands; bands that reach the bound are verified by
-a banded alignment, which gives the number of edits.
+A passage within ``k`` edits of a text of ``m`` characters shares at least ``m - q + 1 - k * q`` of the
+text's q-grams with it, all within a narrow band of diagonals (position in the document less position
+in the text). Items are cut into overlapping windows, so that a part of an item is found too. Shared
+q-grams are counted in overlapping bands; bands that reach the bound are verified by a banded alignment,
+which gives the number of edits. Items too short for edits are looked up as they are, at word borders.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +20,18 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.common import read
 
-Q = 12
-#: Edits allowed per character of an item.
+Q = 9
+#: Edits allowed per character.
 EDIT_RATE = 0.05
-#: Shorter items are no evidence of a leak and are not searched for.
-MIN_ITEM_CHARS = 50
+#: Shorter items must occur without edits, between word borders.
+MIN_EDITED_CHARS = 50
+#: Items are searched for in windows of this length that start every half of it.
+WINDOW = 100
 #: Characters of benchmark text that are searched for, and broadcast, in one pass over the documents.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 _FILTER_BITS = 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_PAIRS = 1 << 20  # equal q-grams of a document and the benchmark that are counted at a time
 
 
 def characters(text: str) -> np.ndarray:
@@ -53,32 +58,68 @@ def qgrams(chars: np.ndarray, q: int = Q) -> np.ndarray:
     return (out ^ (out >> np.uint64(32))) * _FACTOR
 
 
+def windows(chars: np.ndarray) -> list[np.ndarray]:
+    """Overlapping windows that cover the text; a shorter text is its own window."""
+    last = max(0, len(chars) - WINDOW)
+    return [chars[start : start + WINDOW] for start in [*range(0, last, WINDOW // 2), last]]
+
+
 @dataclass
 class ItemIndex:
-    """Sorted q-grams of a block of items with the item and position of each."""
+    """A block of items: their texts, the windows of the longer ones with their sorted q-grams, and the short ones.
+
+    ``owners`` lists the items that hold a window; equal windows are kept once. ``bound`` is the number of q-grams that
+    a passage must share with a window.
+    """
 
     ids: list
     texts: list[np.ndarray]
+    windows: list[np.ndarray]
+    owners: list[list[int]]
     codes: np.ndarray
-    item: np.ndarray
+    window: np.ndarray
     position: np.ndarray
     seen: np.ndarray
     edits: np.ndarray
+    bound: np.ndarray
+    short: ahocorasick.Automaton | None
 
     @classmethod
     def build(cls, items: list[tuple[object, str]], q: int, edit_rate: float) -> ItemIndex:
         texts = [characters(text) for _, text in items]
-        grams = [qgrams(t, q) for t in texts]
+        owners: dict[bytes, list[int]] = {}
+        short: dict[str, list[int]] = {}
+        for i, chars in enumerate(texts):
+            if len(chars) < max(MIN_EDITED_CHARS, 2 * q):
+                short.setdefault(_string(chars).strip(), []).append(i)
+            else:
+                for window in {w.tobytes() for w in windows(chars)}:
+                    owners.setdefault(window, []).append(i)
+        found = [np.frombuffer(w, np.uint32) for w in owners]
+        grams = [qgrams(w, q) for w in found] or [np.empty(0, np.uint64)]
         codes = np.concatenate(grams)
-        item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
-        position = np.concatenate([np.arange(len(g)) for g in grams])
+        window = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])
+        position = np.concatenate([np.arange(len(g), dtype=np.int32) for g in grams])
         order = np.argsort(codes, kind="stable")
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[codes >> np.uint64(64 - _FILTER_BITS)] = True
-        sizes = np.array([len(t) for t in texts])
+        sizes = np.array([len(w) for w in found], np.int64)
         # The bound must stay above zero for the lemma to filter.
         edits = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - q) // q)
-        return cls([i for i, _ in items], texts, codes[order], item[order], position[order], seen, edits)
+        bound = sizes - q + 1 - edits * q
+        automaton = None
+        short.pop("", None)
+        if short:
+            automaton = ahocorasick.Automaton()
+            for text, numbers in short.items():
+                automaton.add_word(text, (len(text), numbers))
+            automaton.make_automaton()
+        ids = [i for i, _ in items]
+        return cls(ids, texts, found, list(owners.values()), codes[order], window[order], position[order], seen, edits, bound, automaton)
+
+
+def _string(chars: np.ndarray) -> str:
+    return chars.tobytes().decode("utf-32-le", "replace")
 
 
 def aligned(item: np.ndarray, region: np.ndarray, diagonal: int, band: int, edits: int) -> tuple[int, int, int] | None:
@@ -91,7 +132,7 @@ def aligned(item: np.ndarray, region: np.ndarray, diagonal: int, band: int, edit
     at = diagonal + np.arange(width)
     cost = np.where((at >= 0) & (at <= len(region)), 0, far)
     start = at.copy()
-    steps = np.arange(width)
+    steps, up, from_up = np.arange(width), np.full(width, far), np.zeros(width, np.int64)
     for i, char in enumerate(item):
         here = at + i  # region index that this row's diagonal step takes
         inside = (here >= 0) & (here < len(region))
@@ -99,8 +140,8 @@ def aligned(item: np.ndarray, region: np.ndarray, diagonal: int, band: int, edit
         same[inside] = region[here[inside]] == char
         best = np.where(inside, cost + ~same, far)
         origin = start.copy()
-        up = np.r_[cost[1:] + 1, far]
-        from_up = np.r_[start[1:], 0]
+        up[:-1] = cost[1:] + 1
+        from_up[:-1] = start[1:]
         take = up < best
         best, origin = np.where(take, up, best), np.where(take, from_up, origin)
         # Characters that only the document has: each costs one, carried along the row.
@@ -115,43 +156,88 @@ def aligned(item: np.ndarray, region: np.ndarray, diagonal: int, band: int, edit
     return int(start[k]), int(at[k] + len(item)), int(cost[k])
 
 
-def leaks(text: str, index: ItemIndex, q: int = Q) -> list[tuple[int, int, int, int]]:
-    """Items found in a text: item number, start, end (exclusive) and edits, the best place of each."""
-    chars = characters(text)
+def _dense(places: np.ndarray, least: int, reach: int) -> np.ndarray:
+    """The places that lie, with ``least`` of them or more, in a stretch of ``reach`` characters."""
+    if len(places) < least:
+        return places[:0]
+    starts = np.flatnonzero(places[least - 1 :] - places[: len(places) - least + 1] < reach)
+    change = np.zeros(len(places) + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + least, -1)
+    return places[np.cumsum(change[:-1]) > 0]
+
+
+def _candidates(chars: np.ndarray, index: ItemIndex, q: int) -> list[tuple[int, int, int]]:
+    """Windows and bands of the text that share enough q-grams: (shared, window, band), the most alike first.
+
+    Equal q-grams are counted a bounded number at a time; the parts of the text overlap by a window and its edits.
+    """
     grams = qgrams(chars, q)
     maybe = np.flatnonzero(index.seen[grams >> np.uint64(64 - _FILTER_BITS)])
-    if not len(maybe):
-        return []
-    codes = grams[maybe]
-    lo, hi = np.searchsorted(index.codes, codes), np.searchsorted(index.codes, codes, "right")
-    n = hi - lo
-    if not n.any():
+    if not len(index.windows) or not len(maybe := _dense(maybe, int(index.bound.min()), WINDOW + int(index.edits.max()))):
         return []
-    entry = np.repeat(lo - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-    item = index.item[entry]
-    diagonal = np.repeat(maybe, n) - index.position[entry]
-    k = index.edits[item]
-    # Bands are 2(k + 1) wide and start every k + 1 diagonals, so that one holds all of an alignment.
-    band = diagonal // (k + 1)
-    span = len(chars) * 2 + 4 + max(map(len, index.texts))
-    keys = np.concatenate([item * span + band, item * span + band - 1]) + span // 2
-    keys, shared = np.unique(keys, return_counts=True)
-    which, band = keys // span, keys % span - span // 2
-    sizes = np.array([len(t) for t in index.texts])
-    enough = shared >= sizes[which] - q + 1 - index.edits[which] * q
-    best: dict[int, tuple[int, int, int, int]] = {}
-    for i, b in zip(which[enough].tolist(), band[enough].tolist()):
-        k = int(index.edits[i])
-        found = aligned(index.texts[i], chars, b * (k + 1), 2 * (k + 1) - 1, k)
-        if found and (i not in best or (found[2], found[0]) < (best[i][3], best[i][1])):
-            best[i] = (i, *found)
+    lo = np.searchsorted(index.codes, grams[maybe])
+    n = np.searchsorted(index.codes, grams[maybe], "right") - lo
+    maybe, lo, n = maybe[n > 0], lo[n > 0], n[n > 0]
+    upto, reach, found, first = np.cumsum(n), 2 * WINDOW, {}, 0
+    span = 2 * (len(chars) + WINDOW) + 4
+    while first < len(maybe):
+        before = upto[first] - n[first]
+        last = max(np.searchsorted(upto, before + _PAIRS), np.searchsorted(maybe, maybe[first] + 2 * reach))
+        part = slice(first, int(last))
+        counts = n[part]
+        entry = np.repeat(lo[part] - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
+        window = index.window[entry].astype(np.int64)
+        # Bands are 2(k + 1) wide and start every k + 1 diagonals, so that one holds all of an alignment.
+        band = (np.repeat(maybe[part], counts) - index.position[entry]) // (index.edits[window] + 1)
+        keys = np.concatenate([window * span + band, window * span + band - 1]) + span // 2
+        keys, shared = np.unique(keys, return_counts=True)
+        window, band = keys // span, keys % span - span // 2
+        enough = shared >= index.bound[window]
+        for w, b, count in zip(window[enough].tolist(), band[enough].tolist(), shared[enough].tolist()):
+            found[w, b] = max(count, found.get((w, b), 0))
+        first = len(maybe) if last >= len(maybe) else int(np.searchsorted(maybe, maybe[last] - reach))
+    return sorted(((count, w, b) for (w, b), count in found.items()), key=lambda c: (-c[0], c[2], c[1]))
+
+
+def leaks(text: str, index: ItemIndex, q: int = Q, edit_rate: float = EDIT_RATE) -> list[tuple[int, int, int, int, bool]]:
+    """Items found in a text: item number, start, end (exclusive), edits, and whether the whole item is there."""
+    chars = characters(text)
+    best: dict[int, tuple[int, int, int, int, bool]] = {}
+    for _, w, b in _candidates(chars, index, q):
+        owners = [i for i in index.owners[w] if i not in best or not best[i][4]]
+        if not owners:
+            continue
+        k = int(index.edits[w])
+        part = aligned(index.windows[w], chars, b * (k + 1), 2 * (k + 1) - 1, k)
+        if part is None:
+            continue
+        for i in owners:
+            item, whole = index.texts[i], None
+            if len(item) == len(index.windows[w]):
+                whole = part
+            elif i not in best:
+                # The window may stand anywhere in the item, which may have as many edits as its length allows.
+                k = int(len(item) * edit_rate)
+                offsets = [o for o in [*range(0, len(item) - WINDOW, WINDOW // 2), len(item) - WINDOW] if np.array_equal(item[o : o + WINDOW], index.windows[w])]
+                tries = (aligned(item, chars, part[0] - o - k, 2 * k, k) for o in offsets)
+                whole = next((t for t in tries if t), None)
+            if whole or i not in best:
+                best[i] = (i, *(whole or part), whole is not None)
+    if index.short is not None:
+        plain = _string(chars)
+        for end, (size, numbers) in index.short.iter(plain):
+            start, end = end + 1 - size, end + 1
+            if not (start and plain[start - 1].isalnum() or plain[end : end + 1].isalnum()):
+                for i in numbers:
+                    best.setdefault(i, (i, start, end, 0, True))
     return [best[i] for i in sorted(best)]
 
 
-def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[object, str]]]:
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
     """The items in blocks of bounded size."""
     block, size = [], 0
-    for row in benchmark.filter(F.length("text") >= min_chars).select("item_id", "text").toLocalIterator():
+    for row in benchmark.filter("text IS NOT NULL").select("item_id", "text").toLocalIterator():
         block.append((row["item_id"], row["text"]))
         size += len(row["text"])
         if size >= BLOCK_CHARS:
@@ -161,36 +247,36 @@ def _blocks(benchmark: DataFrame, min_chars: int) -> Iterator[list[tuple[object,
         yield block
 
 
-def contaminated(
-    docs: DataFrame, benchmark: DataFrame, q: int = Q, edit_rate: float = EDIT_RATE, min_chars: int = MIN_ITEM_CHARS
-) -> DataFrame:
-    """One row for each document and benchmark item that it holds, whole or with few edits.
+def contaminated(docs: DataFrame, benchmark: DataFrame, q: int = Q, edit_rate: float = EDIT_RATE) -> DataFrame:
+    """One row for each document and benchmark item that it holds, whole or in part, with few edits.
 
-    ``start`` and ``end`` (exclusive) are character positions of the best place, ``edits`` its distance.
-    The case of A-Z and the kind of white space do not count. Items that are null or shorter than ``min_chars`` are not
-    searched for; null and empty texts hold nothing; repeated documents or items repeat their rows. The
-    benchmark is a query set: it is broadcast in blocks of bounded size, one pass over the documents each.
+    ``start`` and ``end`` (exclusive) are character positions of a place of the item, ``edits`` its distance. If
+    not the ``whole`` item is there, they are those of one of its windows of 100 characters: a part of 150
+    characters or more always holds one. Items of fewer than 50 characters must occur as they are between word
+    borders. The case of A-Z and the kind of white space do not count. Null and blank items are not searched for;
+    null and empty texts hold nothing; repeated documents or items repeat their rows. The benchmark is a
+    query set: it is broadcast in blocks of bounded size, one pass over the documents each.
     """
     spark = docs.sparkSession
-    schema = "doc_id long, item_id long, start long, end long, edits int"
+    schema = "doc_id long, item_id long, start long, end long, edits int, whole boolean"
     slim = docs.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL")
     result = spark.createDataFrame([], schema)
-    for block in _blocks(benchmark, max(min_chars, 2 * q)):
+    for block in _blocks(benchmark):
         held = spark.sparkContext.broadcast(ItemIndex.build(block, q, edit_rate))
 
         def search(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             index = held.value
             for batch in batches:
                 rows = [
-                    (doc_id, index.ids[i], start, end, edits)
+                    (doc_id, index.ids[i], *place)
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                    for i, start, end, edits in leaks(text.as_py(), index, q)
+                    for i, *place in leaks(text.as_py(), index, q, edit_rate)
                 ]
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32())
-                columns = list(zip(*rows)) or [()] * 5
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_())
+                columns = list(zip(*rows)) or [()] * 6
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds)],
-                    names=["doc_id", "item_id", "start", "end", "edits"],
+                    names=["doc_id", "item_id", "start", "end", "edits", "whole"],
                 )
 
         result = result.unionByName(slim.mapInArrow(search, schema))

@@ -191,7 +191,7 @@ def test_benchmark_items_are_found_with_edits(spark, docs, empty):
     item = prose(99, 30)
     changed = item[:40] + "#" + item[41:90] + item[92:]
     capitals = item.encode().upper().decode()  # A-Z only
-    texts = [item, f"{prose(5, 40)} {capitals} tail", f"x {changed}", item[: len(item) // 2], None, "", prose(6, 80)]
+    texts = [item, f"{prose(5, 40)} {capitals} tail", f"x {changed}", item[:90], None, "", prose(6, 80)]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, "short")], "item_id long, text string")
     got = by_id(decontamination.contaminated(table, items))
