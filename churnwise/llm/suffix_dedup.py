@@ -22,6 +22,9 @@ from churnwise.llm.common import read, stored, whole_text
 MIN_BYTES = 400
 #: Bytes of the substrings that file keys are taken from.
 KEY_BYTES = 100
+#: A file key with more different runs than this is dealt to several tasks, by 64 ranges of the strings' hashes.
+MANY_RUNS = 1000
+_PART_BITS = 6
 #: Positions worked on at a time; longer texts are taken in parts.
 _PART = 1 << 20
 _LOW = np.uint64(_PART - 1)
@@ -157,39 +160,62 @@ def _find_runs(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _match_runs(examples: DataFrame, length: int) -> DataFrame:
-    """Repeated strings in the examples: ``key``, ``whole`` and ranges ``low`` to ``high`` within the run."""
+    """Repeated strings in the examples: ``key``, ``whole`` and ranges ``low`` to ``high`` within the run.
+
+    Strings can only be equal if their runs have one file key, so a task gets all runs of a key. The strings of
+    a key with very many runs are dealt by a range of their hash as well (see :func:`_by_hash`).
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, keys, wholes, sizes = SuffixLevels(), [], [], []
+        family, keys, wholes, sizes, offsets = SuffixLevels(), [], [], [], []
         for batch in batches:
-            counts = batch.column("n").to_numpy()
             keys.append(batch.column("key").to_numpy())
             wholes.append(batch.column("whole").to_numpy())
-            sizes.append(counts)
             held, held_bytes = [], 0
-            for data, n in zip(batch.column("bytes"), counts):
-                data = np.frombuffer(data.as_buffer(), np.uint8)
-                if held and held_bytes + len(data) > _PART:
+            for data, n, places in zip(batch.column("bytes"), batch.column("n").to_numpy(), batch.column("offsets")):
+                data = data.as_buffer()
+                if held and held_bytes + data.size > _PART:
                     family.add(np.concatenate(held))
                     held, held_bytes = [], 0
-                held.append(_hashes(_sums(data), slice(0, n), slice(length, length + n)))
-                held_bytes += len(data)
+                if places.is_valid:  # the bytes are hashes already
+                    held.append(np.frombuffer(data, np.uint64))
+                    offsets.append(np.frombuffer(places.as_buffer(), np.int32))
+                else:
+                    held.append(_prefixes(np.frombuffer(data, np.uint8), n, length))
+                    offsets.append(np.arange(n, dtype=np.int32))
+                sizes.append(len(held[-1]))
+                held_bytes += data.size
             if held:
                 family.add(np.concatenate(held))
         if not family.size:
             return
-        key, whole, size = (np.concatenate(x) for x in (keys, wholes, sizes))
+        key, whole, offset = (np.concatenate(x) for x in (keys, wholes, offsets))
         hit = family.repeated()
-        run = np.repeat(np.arange(len(size)), size)
-        edge = np.r_[True, run[1:] != run[:-1]]
+        run = np.repeat(np.arange(len(sizes)), sizes)
+        edge = np.r_[True, (run[1:] != run[:-1]) | (offset[1:] != offset[:-1] + 1)]
         begin = np.flatnonzero(hit & (edge | ~np.r_[False, hit[:-1]]))
-        end = np.flatnonzero(hit & (np.r_[edge[1:], True] | ~np.r_[hit[1:], False])) + 1
+        end = np.flatnonzero(hit & (np.r_[edge[1:], True] | ~np.r_[hit[1:], False]))
         of = run[begin]
-        offset = np.cumsum(size) - size
-        columns = [key[of], whole[of], begin - offset[of], end - offset[of]]
+        columns = [key[of], whole[of], offset[begin].astype(np.int64), offset[end].astype(np.int64) + 1]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "whole", "low", "high"])
 
-    return examples.repartition("key").mapInArrow(match, "key long, whole long, low long, high long")
+    return examples.repartition("key", "part").mapInArrow(match, "key long, whole long, low long, high long")
+
+
+def _prefixes(data: np.ndarray, n: int, length: int) -> np.ndarray:
+    """Hashes of the first ``n`` strings of ``length`` bytes."""
+    return _hashes(_sums(data), slice(0, n), slice(length, length + n))
+
+
+def _by_hash(prefixes: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """A run's strings by range of their hash: the range, the hashes in it and where their strings start.
+
+    Equal strings share a range, so that the ranges of a key can go to different tasks.
+    """
+    part = (prefixes >> np.uint64(64 - _PART_BITS)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    for places in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        yield int(part[places[0]]), prefixes[places].tobytes(), places.astype(np.int32).tobytes()
 
 
 def repeated_ranges(texts: DataFrame, length: int = MIN_BYTES) -> DataFrame:
@@ -203,26 +229,33 @@ def repeated_ranges(texts: DataFrame, length: int = MIN_BYTES) -> DataFrame:
         )
     )
     mixed = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("again").alias("self"))
-    mixed = mixed.filter((F.col("kinds") > 1) | F.col("self")).select("key")
+    mixed = mixed.filter((F.col("kinds") > 1) | F.col("self")).select("key", (F.col("kinds") > MANY_RUNS).alias("many"))
     wanted = (
-        kinds.join(mixed, "key", "left_semi")
+        kinds.join(mixed, "key")
         .groupBy("example.doc_id", "example.version")
-        .agg(F.collect_list(F.struct("key", "whole", "example.first", "example.n")).alias("runs"))
+        .agg(F.collect_list(F.struct("key", "whole", "example.first", "example.n", "many")).alias("runs"))
     )
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["version"] == wanted["version"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, runs in zip(batch.column("text"), batch.column("runs")):
-                data = text.as_buffer()
-                runs = pa.RecordBatch.from_struct_array(runs.values)
-                first, n = runs.column("first").to_numpy(), runs.column("n").to_numpy()
-                pieces = [data[a:b].to_pybytes() for a, b in zip(first.tolist(), (first + n - 1 + length).tolist())]
-                columns = [runs.column("key"), runs.column("whole"), runs.column("n"), pa.array(pieces, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "whole", "n", "bytes"])
+                data, rows = text.as_buffer(), []
+                for run in runs.as_py():
+                    piece = data[run["first"] : run["first"] + run["n"] - 1 + length]
+                    same = (run["key"], run["whole"], run["n"])
+                    if run["many"]:
+                        prefixes = _prefixes(np.frombuffer(piece, np.uint8), run["n"], length)
+                        rows += [(*same, part, hashes, offsets) for part, hashes, offsets in _by_hash(prefixes)]
+                    else:
+                        rows.append((*same, 0, piece.to_pybytes(), None))
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["key", "whole", "n", "part", "bytes", "offsets"]
+                )
 
     examples = texts.join(wanted, same).select("text", "runs").mapInArrow(
-        cut, "key long, whole long, n long, bytes binary"
+        cut, "key long, whole long, n long, part int, bytes binary, offsets binary"
     )
     whole_runs = kinds.filter("copies > 1").select(
         "key", "whole", F.lit(0).cast("long").alias("low"), F.col("example.n").alias("high")

@@ -75,7 +75,9 @@ def test_exact_duplicates(docs, rows, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
-def test_repeated_passages(docs, rows, empty):
+@pytest.mark.parametrize("many_runs", [1000, 0])  # file keys stay whole, or all are dealt by hash
+def test_repeated_passages(docs, rows, empty, monkeypatch, many_runs):
+    monkeypatch.setattr(suffix_dedup, "MANY_RUNS", many_runs)
     texts = {r[0]: (r[1] or "").encode() for r in rows}
     seen = Counter(t[s : s + 400] for t in texts.values() for s in range(len(t) - 399))
     got = by_id(suffix_dedup.drop_repeated_passages(docs))
