@@ -7,14 +7,16 @@ a 21x2 loading matrix and k centroids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 CLUSTER_FEATURES = (
     "days_since_last_transaction",
@@ -135,68 +137,99 @@ def with_nearest(df: DataFrame, centroids: Sequence[Sequence[float]], out: str)
 
 
 def _initial_centroids(standardized: DataFrame, k: int, starts: int, seed: int, names: list[str]) -> list[list[list[float]]]:
-    """For each start, the ``k`` distinct points with the smallest seeded hash (one job of ``starts`` top-k's)."""
-    distinct = standardized.select(*names).dropDuplicates(names)
-    picks = None
-    for s in range(starts):
-        top = (
-            distinct.orderBy(F.xxhash64(F.lit(seed), F.lit(s), *[F.col(n) for n in names]), *names)
-            .limit(k)
-            .select(F.lit(s).alias("_s"), F.array(*names).alias("z"))
-        )
-        picks = top if picks is None else picks.unionByName(top)
+    """For each start, the ``k`` distinct points with the smallest seeded hash (one job)."""
+    each_start = standardized.select(*names).dropDuplicates(names).select(F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("s"), *names)
+    # Spark keeps the first k rows of each start in every task before it shuffles.
+    drawn = Window.partitionBy("s").orderBy(F.xxhash64(F.lit(seed), "s", *names), *names)
+    first = each_start.withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= k)
     chosen: dict[int, list[list[float]]] = {s: [] for s in range(starts)}
-    for row in picks.collect():
-        chosen[row["_s"]].append([float(v) for v in row["z"]])
+    for row in first.select("s", "place", F.array(*names).alias("z")).orderBy("s", "place").collect():
+        chosen[row["s"]].append([float(v) for v in row["z"]])
     for s in range(starts):
         while len(chosen[s]) < k:  # fewer distinct points than clusters
             chosen[s].append(list(chosen[s][-1]))
     return [chosen[s] for s in range(starts)]
 
 
-def _lloyd_partials(points: DataFrame, centroids: np.ndarray, before: np.ndarray) -> DataFrame:
-    """Per (start, cluster): member count, members that the centroids ``before`` put elsewhere, summed
-    squared distance and summed coordinates.
+LOOSE_POINTS = 20_000
+"""Most points per start that one pass singles out because they lie between two centroids."""
+
+
+def _squared_distances(z: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.maximum((z**2).sum(axis=1)[:, None] - 2.0 * z @ centroids.T + (centroids**2).sum(axis=1), 0.0)
+
+
+_SORTED_POINTS = "s int, c int, n long, margin double, z array<double>"
+
+
+def _sort_points(points: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """Each start's points as sums by nearest centroid, but for those that lie about between two centroids.
 
-    Each task assigns its points to the nearest centroid of every start with one
-    matrix product and emits one row per (start, cluster); Spark then adds the
-    task partials, so the shuffle carries starts x clusters rows per task.
+    While no centroid has moved further than a point's margin (half of what its second nearest centroid is further
+    off than its nearest), the point stays where it is. Each task sends the points with the smallest margins one by
+    one (``n`` -1), at most a quarter of its points and a bounded number, and adds up the others, whose smallest margin
+    it reports.
     """
     starts, k, dims = centroids.shape
-    schema = "s int, c int, n long, moved long, d double, " + ", ".join(f"s{i} double" for i in range(dims))
-
-    def distances(z, to):
-        flat = to.reshape(starts * k, dims)
-        d = (z**2).sum(axis=1)[:, None] - 2.0 * z @ flat.T + (flat**2).sum(axis=1)[None, :]
-        return np.maximum(d, 0.0).reshape(len(z), starts, k)
-
-    def step(batches):
-        count = np.zeros((starts, k))
-        moved = np.zeros((starts, k))
-        dist = np.zeros((starts, k))
-        total = np.zeros((starts, k, dims))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            z = np.stack(pdf["z"].to_numpy()).astype(float)
-            d = distances(z, centroids)
-            nearest = d.argmin(axis=2)
-            member = nearest[:, :, None] == np.arange(k)
-            count += member.sum(axis=0)
-            moved += (member & (nearest != distances(z, before).argmin(axis=2))[:, :, None]).sum(axis=0)
-            dist += np.where(member, d, 0.0).sum(axis=0)
-            total += (member.reshape(len(z), starts * k).T.astype(float) @ z).reshape(starts, k, dims)
-        rows = [
-            [s, c, int(count[s, c]), int(moved[s, c]), float(dist[s, c]), *total[s, c].tolist()]
-            for s in range(starts)
-            for c in range(k)
-        ]
-        yield pd.DataFrame(rows, columns=["s", "c", "n", "moved", "d"] + [f"s{i}" for i in range(dims)])
-
-    parts = points.mapInPandas(step, schema)
-    return parts.groupBy("s", "c").agg(
-        *[F.sum(c).alias(c) for c in ("n", "moved", "d", *(f"s{i}" for i in range(dims)))]
-    )
+    most = max(1, LOOSE_POINTS // points.rdd.getNumPartitions())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, margin = 0, np.full(starts, np.inf)
+        count, total = np.zeros((starts, k), np.int64), np.zeros((starts, k, dims))
+        loose = [(np.empty((0, dims)), np.empty(0, np.int64), np.empty(0)) for _ in range(starts)]
+        for batch in filter(len, batches):
+            z = batch.column("z").flatten().to_numpy().reshape(-1, dims)
+            seen += len(z)
+            for s in range(starts):
+                distances = np.sqrt(_squared_distances(z, centroids[s]))
+                nearest, two = distances.argmin(axis=1), np.partition(distances, min(1, k - 1), axis=1)
+                half = (two[:, 1] - two[:, 0]) / 2 if k > 1 else np.full(len(z), np.inf)
+                points, codes, margins = (np.concatenate(x) for x in zip(loose[s], (z, nearest, half)))
+                order = np.argsort(margins, kind="stable")
+                kept, rest = np.split(order, [min(most, seen // 4)])
+                loose[s] = points[kept], codes[kept], margins[kept]
+                if len(rest):
+                    margin[s] = min(margin[s], margins[rest[0]])
+                    count[s] += np.bincount(codes[rest], minlength=k)
+                    total[s] += (codes[rest] == np.arange(k)[:, None]).astype(float) @ points[rest]
+        for s, (points, codes, _) in enumerate(loose):
+            n = np.concatenate([count[s], np.full(len(codes), -1)])
+            columns = {
+                "s": np.full(len(n), s, np.int32),
+                "c": np.concatenate([np.arange(k), codes]).astype(np.int32),
+                "n": n,
+                "margin": np.full(len(n), margin[s]),
+            }
+            columns = {name: pa.array(column) for name, column in columns.items()}
+            columns["z"] = pa.array(list(np.concatenate([total[s], points])), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return points.mapInArrow(run, _SORTED_POINTS)
+
+
+def move_centroids(before: np.ndarray, rows: pd.DataFrame) -> tuple[np.ndarray, bool]:
+    """Lloyd steps of one start from its sorted points, for as long as only the loose ones can change their cluster.
+
+    Returns the centroids and whether no point changes its cluster any more. A centroid that loses all members
+    keeps its position.
+    """
+    z, single = np.stack(rows["z"].to_numpy()), (rows["n"] < 0).to_numpy()
+    codes, margin = rows["c"].to_numpy(), rows["margin"].min()
+    count, total = np.zeros(len(before), np.int64), np.zeros(before.shape)
+    np.add.at(count, codes[~single], rows["n"].to_numpy()[~single])
+    np.add.at(total, codes[~single], z[~single])
+    points, member, centroids = z[single], codes[single], before
+    while True:
+        n = count + np.bincount(member, minlength=len(before))
+        sums = total + (member == np.arange(len(before))[:, None]).astype(float) @ points
+        centroids = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], centroids)
+        # Rounding of the distances must not hide a change.
+        if np.sqrt(((centroids - before) ** 2).sum(axis=1)).max() >= margin * (1 - 1e-6) - 1e-9:
+            return centroids, False
+        nearest = _squared_distances(points, centroids).argmin(axis=1)
+        if (nearest == member).all():
+            return centroids, True
+        member = nearest
 
 
 def fit_kmeans(
@@ -205,47 +238,59 @@ def fit_kmeans(
     starts: int = 20,
     seed: int = 42,
     features: Sequence[str] = CLUSTER_FEATURES,
-    max_iter: int = 2000,
+    max_passes: int = 2000,
 ) -> list[list[float]]:
     """Centroids of the best of ``starts`` seeded k-means runs (lowest within-cluster sum of squares),
-    each run until no point changes its cluster, in lexicographic order. Raises if ``max_iter`` steps
+    each run until no point changes its cluster, in lexicographic order. Raises if ``max_passes`` passes
     don't get there.
 
-    All starts advance together: a Lloyd step is one pass over the data that
-    updates every unconverged start at once (see :func:`_lloyd_partials`); only
-    the ``starts x k`` centroids travel to the driver. A centroid that loses all
-    members keeps its position. The winner is finally re-checked with exact
-    JVM-side distances.
+    All starts advance together. A pass over the data settles most points for several Lloyd steps
+    (see :func:`_sort_points`); the steps themselves run per start on the others. Only the ``starts x k``
+    centroids travel to the driver. The winner is finally re-checked with exact JVM-side distances.
     """
     names = z_names(features)
     points = standardized.select(F.array(*names).alias("z")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cents = np.array(_initial_centroids(standardized, k, starts, seed, names), dtype=float)
-        # No centroids came before the first step, so it never counts as settled.
-        before, first = cents, True
-        cost = np.full(starts, np.inf)
+        centroids = np.array(_initial_centroids(standardized, k, starts, seed, names), dtype=float)
         active = list(range(starts))
-        for _ in range(max_iter):
-            rows = _lloyd_partials(points, cents[active], before[active]).collect()
-            new = cents.copy()
-            cost[active] = 0.0
-            moved = np.zeros(starts)
-            for r in rows:
-                s = active[r["s"]]
-                cost[s] += r["d"]
-                moved[s] += r["moved"]
-                if r["n"] > 0:
-                    new[s, r["c"]] = [r[f"s{i}"] / r["n"] for i in range(len(names))]
-            active = [s for s in active if first or moved[s]]
-            before, cents, first = cents, new, False
-            if not active:
+        for _ in range(max_passes):
+            before = centroids[active]
+
+            def advance(rows: pd.DataFrame) -> pd.DataFrame:
+                s = int(rows["s"].iloc[0])
+                moved, settled = move_centroids(before[s], rows)
+                return pd.DataFrame({"s": s, "settled": settled, "z": [moved.ravel().tolist()]})
+
+            sorted_points = _sort_points(points, before)
+            found = sorted_points.groupBy("s").applyInPandas(advance, "s int, settled boolean, z array<double>").collect()
+            for row in found:
+                centroids[active[row["s"]]] = np.reshape(row["z"], (k, -1))
+            active = [active[row["s"]] for row in sorted(found) if not row["settled"]]
+            if not active or not found:
                 break
         else:
-            raise RuntimeError(f"k-means did not settle within {max_iter} steps")
+            raise RuntimeError(f"k-means did not settle within {max_passes} passes")
+        cost = _costs(points, centroids)
     finally:
         points.unpersist()
     best = int(min(range(starts), key=lambda s: (cost[s], s)))
-    return refine_kmeans(standardized, sorted(cents[best].tolist()), features)
+    return refine_kmeans(standardized, sorted(centroids[best].tolist()), features)
+
+
+def _costs(points: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """Within-cluster sum of squares of every start."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cost = np.zeros(len(centroids))
+        for batch in filter(len, batches):
+            z = batch.column("z").flatten().to_numpy().reshape(len(batch), -1)
+            cost += [_squared_distances(z, c).min(axis=1).sum() for c in centroids]
+        yield pa.RecordBatch.from_pydict({"s": pa.array(np.arange(len(cost), dtype=np.int32)), "cost": pa.array(cost)})
+
+    cost = np.zeros(len(centroids))
+    for row in points.mapInArrow(run, "s int, cost double").groupBy("s").agg(F.sum("cost").alias("cost")).collect():
+        cost[row["s"]] = row["cost"]
+    return cost
 
 
 def refine_kmeans(

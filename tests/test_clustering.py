@@ -169,6 +169,6 @@ def test_kmeans_raises_instead_of_stopping_early(spark):
     settled = cl.fit_kmeans(rows, k=3, starts=2, features=["a"])
     assert cl.refine_kmeans(rows, settled, ["a"]) == settled
     with pytest.raises(RuntimeError):
-        cl.fit_kmeans(rows, k=3, starts=2, features=["a"], max_iter=1)
+        cl.fit_kmeans(rows, k=3, starts=2, features=["a"], max_passes=1)
     with pytest.raises(RuntimeError):
         cl.refine_kmeans(rows, [[0.0], [1.0], [2.0]], ["a"], max_steps=1)
