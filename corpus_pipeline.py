@@ -3,7 +3,8 @@
 Documents without any recognisable language go first, then exact copies, near copies and documents that
 hold benchmark items; what is left is packed. Each stage works on all that the one before it kept.
 The first stage numbers the rows, and the later ones drop rows by that number: a ``doc_id`` may be missing
-or stand for several rows.
+or stand for several rows. Null texts go first; a stage gives an empty table for an empty one, and further
+columns stay as they are.
 """
 
 from __future__ import annotations
@@ -17,23 +18,27 @@ from churnwise.llm import decontamination, exact_dedup, language_id, packing, si
 from churnwise.llm.common import read, stored
 
 
+ROW = "_corpus_row"
+"""The column of row numbers, from the first stage on."""
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Adds ``row_id``, unique and in the order of ``doc_id``. Written once, so that it never changes."""
-    keys = ["doc_id", "row_id"]
-    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
+    """Adds ```_corpus_row```, unique and in the order of ``doc_id``. Written once, so that it never changes."""
+    keys = ["doc_id", ROW]
+    docs = docs.withColumn(ROW, F.monotonically_increasing_id())
     ordered = docs.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()))
+    return stored(ordered.withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
     """The documents with their row number as ``doc_id``."""
-    return docs.withColumn("doc_id", F.col("row_id"))
+    return docs.withColumn("doc_id", F.col(ROW))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose number is not rejected. The numbers are written first, so that Spark knows their size."""
-    rows = stored(rejected.select(F.col("doc_id").alias("row_id")).distinct())
-    return docs.join(rows, "row_id", "left_anti").select(docs.columns)
+    rows = stored(rejected.select(F.col("doc_id").alias(ROW)).distinct())
+    return docs.join(rows, ROW, "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,17 +60,26 @@ def unique_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts, which earlier stages drop, count as near duplicates of each other.
+    """
     return _without(docs, simhash.near_duplicates(_by_row(docs)).filter("doc_id != component_id"))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item, whole or with few edits."""
+    """Drops documents that hold a benchmark item, whole or in part, with few edits.
+
+    Null and blank items are not searched for, and null texts hold nothing.
+    """
     return _without(docs, decontamination.contaminated(_by_row(docs), read(spark, data_dir, "benchmark")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places the documents' tokens in training sequences."""
+    """Places the documents' tokens in training sequences.
+
+    A row without ``doc_id`` is packed like any other; a null text is an empty document, which is its end mark.
+    """
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
