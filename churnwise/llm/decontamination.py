@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -31,6 +32,7 @@ WINDOW = 100
 BLOCK_CHARS = 2_000_000
 _FILTER_BITS = 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_REACH = WINDOW + int(WINDOW * EDIT_RATE)
 _PAIRS = 1 << 20  # equal q-grams of a document and the benchmark that are counted at a time
 
 
@@ -66,7 +68,7 @@ def windows(chars: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class ItemIndex:
-    """A block of items: their texts, the windows of the longer ones with their sorted q-grams, and the short ones.
+    """A block of items: their texts, the longer ones as a whole and in windows with their sorted q-grams, the short ones.
 
     ``owners`` lists the items that hold a window; equal windows are kept once. ``bound`` is the number of q-grams that
     a passage must share with a window.
@@ -84,6 +86,12 @@ class ItemIndex:
     bound: np.ndarray
     short: ahocorasick.Automaton | None
 
+    @cached_property
+    def least(self) -> int:
+        """How many q-grams a passage to be found shares at least within some stretch of a window's length."""
+        stretches = -(-(np.array([len(w) for w in self.windows]) + self.edits) // _REACH)
+        return max(1, int((self.bound // stretches).min()))
+
     @classmethod
     def build(cls, items: list[tuple[object, str]], q: int, edit_rate: float) -> ItemIndex:
         texts = [characters(text) for _, text in items]
@@ -93,7 +101,7 @@ class ItemIndex:
             if len(chars) < max(MIN_EDITED_CHARS, 2 * q):
                 short.setdefault(_string(chars).strip(), []).append(i)
             else:
-                for window in {w.tobytes() for w in windows(chars)}:
+                for window in {w.tobytes() for w in (chars, *windows(chars))}:
                     owners.setdefault(window, []).append(i)
         found = [np.frombuffer(w, np.uint32) for w in owners]
         grams = [qgrams(w, q) for w in found] or [np.empty(0, np.uint64)]
@@ -156,34 +164,30 @@ def aligned(item: np.ndarray, region: np.ndarray, diagonal: int, band: int, edit
     return int(start[k]), int(at[k] + len(item)), int(cost[k])
 
 
-def _dense(places: np.ndarray, least: int, reach: int) -> np.ndarray:
-    """The places that lie, with ``least`` of them or more, in a stretch of ``reach`` characters."""
-    if len(places) < least:
-        return places[:0]
-    starts = np.flatnonzero(places[least - 1 :] - places[: len(places) - least + 1] < reach)
-    change = np.zeros(len(places) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + least, -1)
-    return places[np.cumsum(change[:-1]) > 0]
+def _dense(places: np.ndarray, index: ItemIndex) -> bool:
+    """Whether some stretch of a window's length has as many of the places as any passage to be found has in one."""
+    n = index.least
+    return bool((places[n - 1 :] - places[: max(0, len(places) - n + 1)] < _REACH).any())
 
 
 def _candidates(chars: np.ndarray, index: ItemIndex, q: int) -> list[tuple[int, int, int]]:
     """Windows and bands of the text that share enough q-grams: (shared, window, band), the most alike first.
 
-    Equal q-grams are counted a bounded number at a time; the parts of the text overlap by a window and its edits.
+    Equal q-grams are counted a bounded number at a time; the parts of the text overlap by the longest item and its edits.
     """
     grams = qgrams(chars, q)
     maybe = np.flatnonzero(index.seen[grams >> np.uint64(64 - _FILTER_BITS)])
-    if not len(index.windows) or not len(maybe := _dense(maybe, int(index.bound.min()), WINDOW + int(index.edits.max()))):
+    if not index.windows or not _dense(maybe, index):
         return []
     lo = np.searchsorted(index.codes, grams[maybe])
     n = np.searchsorted(index.codes, grams[maybe], "right") - lo
     maybe, lo, n = maybe[n > 0], lo[n > 0], n[n > 0]
-    upto, reach, found, first = np.cumsum(n), 2 * WINDOW, {}, 0
-    span = 2 * (len(chars) + WINDOW) + 4
+    longest = max(map(len, index.windows)) + int(index.edits.max())
+    upto, found, first = np.cumsum(n), {}, 0
+    span = 2 * (len(chars) + longest) + 4
     while first < len(maybe):
         before = upto[first] - n[first]
-        last = max(np.searchsorted(upto, before + _PAIRS), np.searchsorted(maybe, maybe[first] + 2 * reach))
+        last = max(np.searchsorted(upto, before + _PAIRS), np.searchsorted(maybe, maybe[first] + 2 * longest))
         part = slice(first, int(last))
         counts = n[part]
         entry = np.repeat(lo[part] - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
@@ -196,11 +200,11 @@ def _candidates(chars: np.ndarray, index: ItemIndex, q: int) -> list[tuple[int,
         enough = shared >= index.bound[window]
         for w, b, count in zip(window[enough].tolist(), band[enough].tolist(), shared[enough].tolist()):
             found[w, b] = max(count, found.get((w, b), 0))
-        first = len(maybe) if last >= len(maybe) else int(np.searchsorted(maybe, maybe[last] - reach))
+        first = len(maybe) if last >= len(maybe) else int(np.searchsorted(maybe, maybe[last] - longest))
     return sorted(((count, w, b) for (w, b), count in found.items()), key=lambda c: (-c[0], c[2], c[1]))
 
 
-def leaks(text: str, index: ItemIndex, q: int = Q, edit_rate: float = EDIT_RATE) -> list[tuple[int, int, int, int, bool]]:
+def leaks(text: str, index: ItemIndex, q: int = Q) -> list[tuple[int, int, int, int, bool]]:
     """Items found in a text: item number, start, end (exclusive), edits, and whether the whole item is there."""
     chars = characters(text)
     best: dict[int, tuple[int, int, int, int, bool]] = {}
@@ -213,17 +217,9 @@ def leaks(text: str, index: ItemIndex, q: int = Q, edit_rate: float = EDIT_RATE)
         if part is None:
             continue
         for i in owners:
-            item, whole = index.texts[i], None
-            if len(item) == len(index.windows[w]):
-                whole = part
-            elif i not in best:
-                # The window may stand anywhere in the item, which may have as many edits as its length allows.
-                k = int(len(item) * edit_rate)
-                offsets = [o for o in [*range(0, len(item) - WINDOW, WINDOW // 2), len(item) - WINDOW] if np.array_equal(item[o : o + WINDOW], index.windows[w])]
-                tries = (aligned(item, chars, part[0] - o - k, 2 * k, k) for o in offsets)
-                whole = next((t for t in tries if t), None)
+            whole = len(index.texts[i]) == len(index.windows[w])
             if whole or i not in best:
-                best[i] = (i, *(whole or part), whole is not None)
+                best[i] = (i, *part, whole)
     if index.short is not None:
         plain = _string(chars)
         for end, (size, numbers) in index.short.iter(plain):
@@ -270,7 +266,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, q: int = Q, edit_rate: f
                 rows = [
                     (doc_id, index.ids[i], *place)
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                    for i, *place in leaks(text.as_py(), index, q, edit_rate)
+                    for i, *place in leaks(text.as_py(), index, q)
                 ]
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_())
                 columns = list(zip(*rows)) or [()] * 6

@@ -42,7 +42,7 @@ def test_items_within_the_edits_are_found_and_no_others():
             distance = least_edits(item, text)
             parts = [least_edits(item[o : o + dec.WINDOW], text) for o in [*range(0, len(item) - dec.WINDOW, 50), max(0, len(item) - dec.WINDOW)]]
             allowed = int(min(len(item), dec.WINDOW) * dec.EDIT_RATE)
-            assert set(found) == ({i} if min(parts) <= allowed else set())
+            assert set(found) == ({i} if min(parts) <= allowed or distance <= int(len(item) * dec.EDIT_RATE) else set())
             if found and found[i][3] and edits == 0:
                 assert found[i][2] == distance == 0 and text[found[i][0] : found[i][1]] == item
 
