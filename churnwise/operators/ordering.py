@@ -19,6 +19,17 @@ from pyspark.sql.window import Window
 from churnwise.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
+MAX_BROADCAST_ROWS = 100_000
+"""Offset tables with more rows than this are joined by a shuffle."""
+
+
+def _small_or_shuffled(offsets: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``offsets`` marked for broadcast if it is small: one row per partition, or few enough once groups multiply them."""
+    if groups:
+        offsets = materialize(offsets)
+        if offsets.count() > MAX_BROADCAST_ROWS:
+            return offsets
+    return F.broadcast(offsets)
 
 
 def global_rank(
@@ -30,8 +41,8 @@ def global_rank(
     """Adds ``rank_col``: the 1-based position of each row in ``order`` within each group of ``groups``.
 
     ``order`` must be a total order (end it with a unique key) for ranks to be
-    deterministic. ``groups`` should have few distinct values (classes, metrics):
-    the offset table has at most partitions + groups rows.
+    deterministic. The offset table has at most partitions + groups rows and is
+    broadcast only if that is few, so ``groups`` may have any number of values.
     """
     keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
     numbered = materialize(df.orderBy(*keys).withColumn("_pos", F.monotonically_increasing_id()))
@@ -46,8 +57,7 @@ def global_rank(
     offsets = counts.select(
         "_part", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    # At most one row per (partition, group): small by construction, so it is broadcast.
-    ranked = numbered.join(F.broadcast(offsets), ["_part", *groups], "inner")
+    ranked = numbered.join(_small_or_shuffled(offsets, groups), ["_part", *groups], "inner")
     return ranked.withColumn(
         rank_col, (F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(1)).cast("long")
     ).drop("_part", "_local", "_first", "_offset")
@@ -104,7 +114,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"_pt_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
         F.lead("_first").over(across).alias("_next_first"),
     )
-    joined = local.join(F.broadcast(offsets), ["_part", *groups])  # one row per (partition, group)
+    joined = local.join(_small_or_shuffled(offsets, groups), ["_part", *groups])
     return joined.select(
         *[c for c in df.columns],
         *[(F.col(f"_off_{s}") + F.col(f"_lc_{s}")).alias(f"cum_{s}") for s in sums],

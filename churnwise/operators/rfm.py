@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from churnwise.operators.ordering import global_rank, quantile_bin
 from churnwise.operators.reports import order_profile, segment_churn
@@ -116,3 +117,15 @@ def segment_members(segmented: DataFrame, segment: str = "Champions", n: int = 5
     members = segmented.where(F.col("rfm_segment") == F.lit(segment))
     size = members.select(F.count(F.lit(1))).scalar()
     return members.select("msno", "is_churn", size.alias("segment_size")).orderBy("msno").limit(n)
+
+
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Users by their segment ``before`` and ``after``: how many, their share of the first segment and churn rate."""
+    pairs = before.select("msno", F.col("rfm_segment").alias("from_segment")).join(
+        after.select("msno", "is_churn", F.col("rfm_segment").alias("to_segment")), "msno"
+    )
+    moved = pairs.groupBy("from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("users"), F.avg(F.when(F.col("is_churn").isin(0, 1), F.col("is_churn"))).alias("churn_rate")
+    )
+    everyone = F.sum("users").over(Window.partitionBy("from_segment"))  # as many rows as segments
+    return moved.select("from_segment", "to_segment", "users", (F.col("users") / everyone).alias("share"), "churn_rate")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise import SNAPSHOT_DATE
 from churnwise.operators import clustering as cl
 from churnwise.operators import rfm
 from churnwise.operators.dbscan import dbscan as run_dbscan
@@ -17,6 +19,8 @@ from churnwise.session import materialize
 from churnwise.plans.features import with_master_sql
 from churnwise.plans.inputs import gold, payment_master
 
+MONTH_BEFORE = date(2017, 1, 31)
+
 
 def global_user_rank(spark: SparkSession, data_dir: str, column: str = "total_payment") -> DataFrame:
     """Every spine user ranked by ``column`` ascending (NULLs last), ties broken by key."""
@@ -25,9 +29,9 @@ def global_user_rank(spark: SparkSession, data_dir: str, column: str = "total_pa
     return global_rank(values, [F.asc_nulls_last("value"), F.asc("msno")]).select("msno", "value", "rank")
 
 
-def rfm_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_table(spark: SparkSession, data_dir: str, cutoff: date = SNAPSHOT_DATE) -> DataFrame:
     """RFM scores and segment per spine user, with the metrics the profiles average."""
-    return rfm.rfm_segments(rfm.rfm_scores(payment_master(spark, data_dir)))
+    return rfm.rfm_segments(rfm.rfm_scores(payment_master(spark, data_dir, cutoff)))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +59,11 @@ def segment_members(spark: SparkSession, data_dir: str, segment: str = "Champion
     return rfm.segment_members(rfm_table(spark, data_dir), segment, n)
 
 
+def rfm_migration(spark: SparkSession, data_dir: str, since: date = MONTH_BEFORE) -> DataFrame:
+    """How users moved between RFM segments since a month before the snapshot, and how many of them churned."""
+    return rfm.segment_migration(rfm_table(spark, data_dir, since), rfm_table(spark, data_dir))
+
+
 GLOBAL_USER_RANK_SQL = with_master_sql(
     "SELECT msno, CAST(total_payment AS DOUBLE) AS value, "
     "row_number() OVER (ORDER BY total_payment ASC NULLS LAST, msno) AS rank FROM master"
@@ -107,6 +116,13 @@ SELECT rfm_segment, count(*) AS user_count,
        count(*) / sum(count(*)) OVER () AS size_share
 FROM seg GROUP BY rfm_segment"""
 )
+RFM_MIGRATION_SQL = f"""
+WITH earlier AS ({RFM_SEGMENTS_SQL.replace("20170228", "20170131").replace("2017-02-28", "2017-01-31")}),
+later AS ({with_master_sql(_RFM_SQL + " SELECT msno, is_churn, rfm_segment FROM seg")})
+SELECT e.rfm_segment AS from_segment, l.rfm_segment AS to_segment, count(*) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY e.rfm_segment) AS share,
+       avg(CASE WHEN is_churn IN (0, 1) THEN is_churn END) AS churn_rate
+FROM earlier e JOIN later l USING (msno) GROUP BY e.rfm_segment, l.rfm_segment"""
 SEGMENT_MEMBERS_SQL = with_master_sql(
     _RFM_SQL
     + """

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.operators import ordering
 from churnwise.operators.ordering import global_rank, quantile_bin, running_totals
 from churnwise.operators.rfm import RFM_RULES, segment_name
 
@@ -62,3 +63,15 @@ def test_rfm_rules_cover_every_vector(spark):
     names = [x.s for x in df.select(segment_name(F.col("r"), F.col("f"), F.col("m")).alias("s")).collect()]
     assert "Others" not in names and len(names) == 126
     assert {n for n, *_ in RFM_RULES} == set(names)
+
+
+def test_offsets_of_very_many_groups_are_not_broadcast(spark, monkeypatch):
+    rows = [(f"k{i:04d}", i * 7 % 400, i % 11) for i in range(1500)]
+    df = spark.createDataFrame(rows, "msno string, g int, value long").repartition(5)
+    few = global_rank(df, ["value", "msno"], groups=["g"])
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_ROWS", 100)
+    many = global_rank(df, ["value", "msno"], groups=["g"])
+    assert "ResolvedHint" not in many._jdf.queryExecution().analyzed().toString()
+    assert sorted(many.collect()) == sorted(few.collect())
+    got = running_totals(df, "value", ["g"], ["value"], tiebreak=["msno"]).groupBy("g").agg(F.max("cum_value").alias("total"))
+    assert sorted(got.collect()) == sorted(df.groupBy("g").agg(F.sum("value")).collect())
