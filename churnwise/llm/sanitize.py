@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, card and phone numbers are protected entities. W
 may reveal an entity even when it is masked. The corpus tells how much: the pointwise mutual
 information of word and entity, as a share of the entity's own information, is 1 when the word never
 occurs without the entity. Words above a threshold are removed as well, wherever they stand in a text
-that holds the entity.
+that holds the entity. A rare word may keep an entity company by chance, so it takes several texts, or a
+word that is part of the entity itself, as a name is of an address.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 #: Share of an entity's information that a word may give away.
 MAX_DISCLOSURE = 0.9
+#: Bits of an entity's information that a revealing word may leave open, whatever the size of the corpus.
+MAX_OPEN_BITS = 1.0
+#: Standard deviations that the share of a word's texts with the entity is lowered by, for lack of texts.
+CAUTION = 1.28
 _WORD = r"\p{L}{3,}"
 
 
@@ -80,11 +85,20 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return found.filter(_valid(F.col("kind"), F.col("match")))
 
 
+def _cautious_share(part: Column, whole: Column) -> Column:
+    """Lower end of the Wilson interval of ``part / whole``."""
+    share, z2 = part / whole, CAUTION**2
+    spread = CAUTION * F.sqrt(share * (1 - share) / whole + z2 / (4 * whole * whole))
+    return (share + z2 / (2 * whole) - spread) / (1 + z2 / whole)
+
+
 def revealing_terms(docs: DataFrame, entities: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Spans of words that give away an entity of the same text, as kind ``term``.
 
     Texts are counted over the whole corpus, copies once. With ``both`` texts that hold word and entity, the
     disclosure reaches the threshold when ``both / n_term >= (n_entity / total) ** (1 - max_disclosure)``.
+    That alone would let any word through in a large corpus, so no more than ``MAX_OPEN_BITS`` may stay open
+    either: by a cautious estimate, or by the plain one for words that are part of an entity in the same text.
     Words that are part of an entity go with it and are not listed.
     """
     total = float(docs.select("version").distinct().count())
@@ -107,9 +121,15 @@ def revealing_terms(docs: DataFrame, entities: DataFrame, max_disclosure: float
     beside = beside.select("version", words.alias("terms")).dropDuplicates(["version"])
     pairs = beside.select("version", F.explode("terms").alias("term")).join(counts, "term").join(held, "version")
     pairs = stored(pairs.filter(F.col("n_term") <= most_texts(F.col("n_entity"))))
-    together = pairs.groupBy("n_entity", "where", "term", "n_term").agg(F.count(F.lit(1)).alias("both"))
+    parts = F.explode(F.regexp_extract_all(F.lower("match"), F.lit(_WORD), 0))
+    named = entities.select("version", parts.alias("term")).distinct().withColumn("named", F.lit(True))
+    together = pairs.join(named, ["version", "term"], "left").groupBy("n_entity", "where", "term", "n_term")
+    together = together.agg(F.count(F.lit(1)).alias("both"), F.count("named").alias("named"))
+    share, least_share = F.col("both") / F.col("n_term"), 2**-MAX_OPEN_BITS
     least = F.pow(F.col("n_entity") / total, F.lit(1 - max_disclosure))
-    telling = together.filter(F.col("both") / F.col("n_term") >= least).select("n_entity", "where", "term")
+    certain = _cautious_share(F.col("both"), F.col("n_term")) >= least_share
+    certain = certain | ((F.col("named") > 0) & (share >= least_share))
+    telling = together.filter((share >= least) & certain).select("n_entity", "where", "term")
     telling = stored(pairs.join(telling, ["n_entity", "where", "term"]).select("version", "term").distinct())
 
     keys = ["doc_id", "version"]

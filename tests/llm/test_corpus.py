@@ -248,20 +248,23 @@ def test_personal_data(spark, docs, rows, empty):
     assert sanitize.sanitize(empty).count() == 0
 
 
-def test_terms_that_reveal_a_rare_entity(spark):
+@pytest.mark.parametrize("others", [60, 3000])
+def test_terms_that_reveal_a_rare_entity(spark, others):
     # Made-up names and addresses.
     filler = " ".join(WORDS)
-    texts = [filler + f" {i}" for i in range(60)]
+    texts = [filler + f" {i}" for i in range(others)]
     texts[7] = f"Quillfeather lives here. {filler * 3} Write to quillfeather@ex.org now. {filler} QUILLFEATHER"
     texts[8] = texts[9] = f"Ask Brannoch, {filler * 2}, or call +49 30 1234567."
     texts[9] += " Soon."
     texts[10] = f"Nobody {filler}"
+    texts[11] = f"Unheard of: {filler}, seen from 192.0.2.7"
     table = spark.createDataFrame(list(enumerate(texts)) + [(7, texts[7])], "doc_id long, text string")
     got = by_id(sanitize.sanitize(table))
-    assert got[7]["text"].startswith("[term] [term] [term]. river") and got[7]["text"].endswith(" village über señor [term]")
+    assert got[7]["text"].startswith("[term] lives here. river") and got[7]["text"].endswith(" village über señor [term]")
     assert "[email]" in got[7]["text"] and "quillfeather" not in got[7]["text"].lower()
     assert all("Brannoch" not in got[i]["text"] and "[phone]" in got[i]["text"] for i in (8, 9))
     assert all(got[i]["text"] == texts[i] for i in (0, 10, 59))
+    assert got[11]["text"] == f"Unheard of: {filler}, seen from [ip]"  # rare words beside an entity, by chance
 
 
 def test_urls(spark):
