@@ -59,6 +59,14 @@ def test_planted_signal_is_learned(spark, data_root, tmp_path):
     assert min(r.auc for r in cv) > 0.9
 
 
+def test_model_does_not_depend_on_partitions(spark, data_root):
+    rows = gold(spark, folder(data_root, "sf0.01")).where("is_churn IN (0, 1)")
+    few = tr.BoostingParams(max_iter=3)
+    one, many = (tr.fit_churn_model(rows.repartition(n), few).stages[-1].toDebugString for n in (1, 7))
+    assert one.split("\n")[1:] == many.split("\n")[1:]  # the first line names the model
+    assert [tr.boosting_partitions(n) for n in (0, 10_000, 1_000_000, 100_000_000)] == [1, 1, 10, 100]
+
+
 def test_lift_table_by_hand(spark):
     ranked = [(f"u{i:02d}", int(i in (0, 1, 3, 22)), 1 - i // 2 / 20) for i in range(23)]  # made-up users, ties included
     got = tr.lift_table(spark.createDataFrame(ranked, "msno string, is_churn long, p_churn double")).collect()
