@@ -185,6 +185,14 @@ def test_batch_scores_are_deterministic(spark, data_root):
     assert all(r.prediction in ("Churn", "Stay") and r.model_version == "v3-pipeline" for r in a)
 
 
+def test_picking_accepted_requests_does_not_parse_again(spark, data_root, monkeypatch):
+    stored = []
+    monkeypatch.setattr(M, "materialize", lambda df: stored.append(df) or df.localCheckpoint())
+    M.score_requests_batch(spark, folder(data_root, "sf0.01"))
+    plan = stored[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan and not any("from_json" in line for line in plan.splitlines() if "Filter" in line)
+
+
 def test_score_users_known_ids_only(spark, data_root):
     d = folder(data_root, "sf0.001")
     some = [r.msno for r in gold(spark, d).limit(3).collect()]
