@@ -37,10 +37,14 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, model: Pip
     results, so that the batch is computed once.
     """
     fields = [name for name, _, _ in REQUEST_FIELDS]
-    valid = typed_requests(batch).withColumn("_request", F.struct(*fields))
+    # Kept before the accepted ones are picked: the filter would otherwise parse each body once per field.
+    valid = typed_requests(batch).withColumn("_request", F.struct(*fields)).persist()
     scored = score(request_model_inputs(valid), model, keep=("request_id", "msno", "_request"))
     results = posixpath.join(out_dir, "results", f"batch_id={batch_id}")
-    scored.write.mode("overwrite").parquet(results)
+    try:
+        scored.write.mode("overwrite").parquet(results)
+    finally:
+        valid.unpersist()
     stored = spark.read.schema(scored.schema).parquet(results)
     traffic_log_lines(stored).write.mode("overwrite").json(posixpath.join(out_dir, "traffic_log", f"batch_id={batch_id}"))
 
