@@ -67,6 +67,23 @@ def test_model_does_not_depend_on_partitions(spark, data_root):
     assert [tr.boosting_partitions(n) for n in (0, 10_000, 1_000_000, 100_000_000)] == [1, 1, 10, 100]
 
 
+def test_cross_validation_deals_users_once_and_never_collects_them(spark, data_root, tmp_path, monkeypatch):
+    rows = M.training_rows(spark, folder(data_root, "sf0.001"))
+    trained = []
+    fit = tr.fit_churn_model
+    monkeypatch.setattr(tr, "fit_churn_model", lambda rows, *a, **b: trained.append(rows) or fit(rows, *a, **b))
+    folds = spark.createDataFrame(tr.stratified_folds(rows).collect())  # few rows, which Spark would broadcast
+    tr.cross_validate(rows, folds, str(tmp_path / "scores"), tr.BoostingParams(max_iter=2), k=2)
+    assert len(trained) == 2
+    for users in trained:
+        assert users.rdd.getNumPartitions() == 1
+        for part in users.select("msno").rdd.glom().collect():
+            assert [r.msno for r in part] == sorted(r.msno for r in part)
+    joined = tr.with_folds(spark.createDataFrame([("a", 1)], "msno string, is_churn long"), spark.createDataFrame([("a", 0)], "msno string, fold int"))
+    assert [tuple(r) for r in joined.collect()] == [("a", 1, 0)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lift_table_by_hand(spark):
     ranked = [(f"u{i:02d}", int(i in (0, 1, 3, 22)), 1 - i // 2 / 20) for i in range(23)]  # made-up users, ties included
     got = tr.lift_table(spark.createDataFrame(ranked, "msno string, is_churn long, p_churn double")).collect()
