@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import ordering
 from churnwise.operators.ordering import global_rank, quantile_bin, running_totals
 from churnwise.operators.rfm import RFM_RULES, segment_name
+from churnwise.operators.training import stratified_folds
 
 
 def test_global_rank_with_heavy_ties(spark):
@@ -75,3 +76,12 @@ def test_offsets_of_very_many_groups_are_not_broadcast(spark, monkeypatch):
     assert sorted(many.collect()) == sorted(few.collect())
     got = running_totals(df, "value", ["g"], ["value"], tiebreak=["msno"]).groupBy("g").agg(F.max("cum_value").alias("total"))
     assert sorted(got.collect()) == sorted(df.groupBy("g").agg(F.sum("value")).collect())
+
+
+def test_rank_offsets_of_few_classes_take_little_memory(spark):
+    users = spark.range(1000).selectExpr("CAST(id AS STRING) AS msno", "id % 2 AS is_churn")
+    folds = stratified_folds(users)
+    assert folds.count() == 1000
+    plan = folds._jdf.queryExecution().executedPlan().toString()
+    # Several keys need a table that takes whole memory pages, 64 MB each at most; one long does not.
+    assert "BroadcastHashJoin" in plan and "HashedRelationBroadcastMode(List((shiftleft(" in plan
