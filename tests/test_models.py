@@ -84,6 +84,19 @@ def test_cross_validation_deals_users_once_and_never_collects_them(spark, data_r
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_settings_share_the_prepared_rows_of_a_fold(spark, data_root, tmp_path, monkeypatch):
+    rows = M.training_rows(spark, folder(data_root, "sf0.001"))
+    folds = tr.stratified_folds(rows, k=2)
+    prepared = []
+    prepare = tr.prepared_rows
+    monkeypatch.setattr(tr, "prepared_rows", lambda *a, **b: prepared.append(1) or prepare(*a, **b))
+    one, two, alone = (str(tmp_path / name) for name in ("one", "two", "alone"))
+    weighted, plain = tr.BoostingParams(max_iter=2), tr.BoostingParams(max_iter=2, pos_weight=1.0)
+    both = tr.cross_validate_settings(rows, folds, {one: weighted, two: plain}, k=2)
+    assert len(prepared) == 2
+    assert both[two].collect() == tr.cross_validate(rows, folds, alone, plain, k=2).collect()
+
+
 def test_lift_table_by_hand(spark):
     ranked = [(f"u{i:02d}", int(i in (0, 1, 3, 22)), 1 - i // 2 / 20) for i in range(23)]  # made-up users, ties included
     got = tr.lift_table(spark.createDataFrame(ranked, "msno string, is_churn long, p_churn double")).collect()
