@@ -97,6 +97,12 @@ def test_settings_share_the_prepared_rows_of_a_fold(spark, data_root, tmp_path,
     assert both[two].collect() == tr.cross_validate(rows, folds, alone, plain, k=2).collect()
 
 
+def test_boosting_reads_stored_rows_without_their_history(spark, data_root):
+    prepared = tr.prepared_rows(M.training_rows(spark, folder(data_root, "sf0.001")))
+    assert prepared.inputs._jdf.queryExecution().optimizedPlan().toString().startswith("LogicalRDD")
+    assert prepared.inputs.count() == prepared.rows and prepared.inputs.rdd.getNumPartitions() == 1
+
+
 def test_lift_table_by_hand(spark):
     ranked = [(f"u{i:02d}", int(i in (0, 1, 3, 22)), 1 - i // 2 / 20) for i in range(23)]  # made-up users, ties included
     got = tr.lift_table(spark.createDataFrame(ranked, "msno string, is_churn long, p_churn double")).collect()
